@@ -62,7 +62,7 @@ def parse_date(s: ColumnOrName, mask: str = "mm/dd/yyyy") -> Column:
     key = mask.lower()
     if key not in _DATE_PARSE:
         raise ValueError(f"unsupported date mask {mask!r}")
-    return F.try_to_date(blank_to_null(s), F.lit(_DATE_PARSE[key]))
+    return F.try_to_date(blank_to_null(s), _DATE_PARSE[key])
 
 
 def parse_timestamp(s: ColumnOrName, mask: str = "mm-dd-yyyy hh24:mi:ss") -> Column:

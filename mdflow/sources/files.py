@@ -12,12 +12,12 @@ which scans files by splits instead of holding a whole file in one row.
 
 from __future__ import annotations
 
-import gzip
 import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _gunzip_all(data: bytes) -> bytes:
@@ -31,7 +31,7 @@ def _gunzip_all(data: bytes) -> bytes:
     return b"".join(out)
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def file_bytes(names: pd.Series, contents: pd.Series) -> pd.Series:
     """Content bytes, gzip-decoded when the file name ends with ``.gz``."""
     out = []
@@ -45,7 +45,7 @@ def file_bytes(names: pd.Series, contents: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def file_text(names: pd.Series, contents: pd.Series) -> pd.Series:
     """Content as UTF-8 text, gzip-decoded when the file name ends with ``.gz``.
 
@@ -63,10 +63,6 @@ def file_text(names: pd.Series, contents: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def gzip_bytes_py(data: bytes) -> bytes:
-    return gzip.compress(data, mtime=0)
-
-
 def line_count(text: Column) -> Column:
     """Lines in text: LF-terminated lines plus a final unterminated one; 0 when empty."""
     lf = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
