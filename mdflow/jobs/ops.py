@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mdflow.catalog import SCHEMAS, read_table, work_path
 from mdflow.jobs.person import _dim
@@ -102,25 +101,3 @@ def cluster_verified_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learn_match_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field-agreement weights estimated from reviewer verdicts on past pairs."""
     return M.learn_match_weights(read_table(spark, tables_dir, "match_reviews"), _dim(spark, tables_dir))
-
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("log_dt", T.TimestampNTZType()),
-    T.StructField("user_id", T.LongType()), T.StructField("level", T.IntegerType()),
-    T.StructField("log_msg", T.StringType()), T.StructField("run_dt", T.TimestampNTZType()),
-    T.StructField("module", T.StringType())])
-
-
-def event_level():
-    """Log level of an event: ``error`` 2, ``view`` 0, anything else 1 (case-sensitive)."""
-    t = F.col("event_type")
-    return F.when(t == "error", 2).when(t == "view", 0).otherwise(1).cast("int")
-
-
-def log_threshold(events: DataFrame, threshold: int, run_dt: dt.datetime, module: str) -> DataFrame:
-    """Log rows of events at or above a level, with run context."""
-    leveled = events.withColumn("level", event_level())
-    return leveled.filter(F.col("level") >= threshold).select(
-        "event_id", F.col("ts").alias("log_dt"), "user_id", "level", F.col("event_type").alias("log_msg"),
-        F.lit(run_dt).cast("timestamp_ntz").alias("run_dt"), F.lit(module).alias("module"))
-

@@ -15,7 +15,7 @@ from mdflow.functions.text import token
 from mdflow.jobs.person import _dim
 from mdflow.plans import registry as R
 from mdflow.sinks.tables import load_append_snapshot as append_load
-from mdflow.sinks.tables import read_history, write_version
+from mdflow.sinks.tables import read_current, read_history, write_version
 from mdflow.sinks.text import delimited_lines, export_lines as write_ordered
 from mdflow.sinks.text import export_parallel_manifest as parallel_manifest
 from mdflow.sinks.text import export_with_layout as write_with_layout
@@ -64,10 +64,13 @@ def reconcile_encounters(spark: SparkSession, tables_dir: str, out_dir: str | No
     facts = _facts(spark, tables_dir)
     facts_dir = os.path.join(run, "facts")
     write_version(spark, facts, facts_dir)
-    from mdflow.sinks.tables import read_current
     loaded = read_current(spark, facts_dir, facts.schema)
+    # The dimension feeds three joins: write it once instead of recomputing it per join.
+    dim_dir = os.path.join(run, "dim")
+    dim = _dim(spark, tables_dir).select("ent_id", "legacy_id_1")
+    write_version(spark, dim, dim_dir)
     report = R.reconcile_encounters(loaded, R.latest_snapshot(_snapshots(spark, tables_dir)),
-                                    _dim(spark, tables_dir))
+                                    read_current(spark, dim_dir, dim.schema))
     report_dir = os.path.join(run, "orphans")
     write_version(spark, report, report_dir)
     return read_current(spark, report_dir, report.schema)

@@ -210,10 +210,9 @@ def balanced_buckets(df: DataFrame, order: str, weight: Column, n: int) -> DataF
     if total <= 0:
         bucket = F.lit(0)
     else:
-        num = (F.col("_cum").cast("decimal(38,0)") * 100 - 1) * n
-        # Integer division truncates toward zero, as the definition asks.
-        bucket = F.when(num < 0, F.lit(0)).otherwise(
-            F.floor(num / F.lit(total * 100).cast("decimal(38,0)")))
+        # Exact integer division (``div`` truncates toward zero, as the definition asks).
+        bucket = F.expr(f"((CAST(_cum AS DECIMAL(38,0)) * 100 - 1) * {int(n)}) "
+                        f"div CAST({int(total) * 100} AS DECIMAL(38,0))")
     return ranked.withColumn("bucket", bucket.cast("int")).drop("_cum", "_index")
 
 

@@ -131,15 +131,15 @@ def reconcile_encounters(facts: DataFrame, snapshot: DataFrame, dim: DataFrame,
     """
     src = F.col("source_system_cd")
     name = F.col("filename")
-    src1 = facts.filter(src == "SRC1")
-    src2 = facts.filter(src == "SRC2")
-    plain = facts.filter((src == "SRC3") | ((src == "SRC4") & (name.startswith("adt_a_") | name.startswith("adt_c_"))))
-    stripped = facts.filter((src == "SRC4") & name.startswith("adt_b_"))
+    stripped = (src == "SRC4") & name.startswith("adt_b_")
+    either = (src == "SRC3") | ((src == "SRC4") & (name.startswith("adt_a_") | name.startswith("adt_c_"))) | stripped
+    # Both either-key routes share one join; adt_b files compare the local id without its prefix.
+    routed = facts.filter(either).withColumn(
+        "_local", F.when(stripped, F.substring(F.col("mrn"), 2, 1 << 30)).otherwise(F.col("mrn")))
     return union_all([
-        _anti_route(src1, snapshot, "mrn", hot_rows),
-        _anti_route(src2, dim, "legacy_id_1", hot_rows),
-        _either_route(plain, dim, F.col("mrn"), hot_rows),
-        _either_route(stripped, dim, F.substring(F.col("mrn"), 2, 1 << 30), hot_rows),
+        _anti_route(facts.filter(src == "SRC1"), snapshot, "mrn", hot_rows),
+        _anti_route(facts.filter(src == "SRC2"), dim, "legacy_id_1", hot_rows),
+        _either_route(routed, dim, F.col("_local"), hot_rows),
     ])
 
 
