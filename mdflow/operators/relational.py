@@ -37,17 +37,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = 100_000) -> DataFrame:
     """Keys holding at least ``min_rows`` rows, found by a partial aggregation.
 
-    The result has at most ``count(df) / min_rows`` rows; it is further capped
-    at ``max_keys`` by raising the threshold, so it is always safe to
-    broadcast. Keys with a NULL part are never hot (they match nothing).
+    The result has at most ``min(count(df) / min_rows, max_keys)`` rows, so it
+    is always safe to broadcast. Keys with a NULL part are never hot (they
+    match nothing).
     """
     counts = df.groupBy(*keys).count()
     for k in keys:
         counts = counts.filter(F.col(k).isNotNull())
-    hot = counts.filter(F.col("count") >= min_rows)
-    if not row_count_at_most(hot, max_keys):
-        hot = hot.orderBy(F.desc("count")).limit(max_keys)
-    return hot.select(*keys)
+    # Keeping only the largest max_keys keys bounds the table without an extra job;
+    # a key left out is joined unsalted, which is still exact.
+    return counts.filter(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(max_keys).select(*keys)
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mdflow.functions.text import blank_to_null
 from mdflow.operators.junk import junk_flags
-from mdflow.operators.relational import broadcast_if_small, keep_first, pivot_max, pivot_min, union_all
+from mdflow.operators.relational import keep_first, pivot_max, pivot_min, union_all
 
 # Assigning authorities of the identifier systems kept in the master.
 SSN_AUTHORITY = 100
@@ -39,9 +39,14 @@ def _blank_strings(df: DataFrame) -> DataFrame:
 
 
 def code_lookup(codes: DataFrame, category: str, id_name: str, code_name: str) -> DataFrame:
-    """(id, code) pairs of one code category; code tables are small and size-checked."""
-    return broadcast_if_small(codes.filter(F.col("category") == category)
-                              .select(F.col("code_id").alias(id_name), F.col("code").alias(code_name)))
+    """(id, code) pairs of one code category.
+
+    No broadcast hint: the planner broadcasts the lookup when the code
+    table's files are under the broadcast threshold (a size known before
+    the join runs) and falls back to a sort-merge join otherwise.
+    """
+    return codes.filter(F.col("category") == category).select(
+        F.col("code_id").alias(id_name), F.col("code").alias(code_name))
 
 
 def current_names(names: DataFrame, name_type: str = "L") -> DataFrame:
