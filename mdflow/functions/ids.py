@@ -28,20 +28,22 @@ def _key(key: bytes) -> Column:
     return F.lit(bytearray(key))
 
 
-def encrypt_deterministic(s: ColumnOrName, key: bytes) -> Column:
+def encrypt_deterministic(s: ColumnOrName, key: bytes, utf8: bool = True) -> Column:
     """AES in CBC mode with PKCS5 padding and an all-zero IV, IV not stored.
 
-    Output length is 16 * (floor(bytes / 16) + 1).
+    Text is encrypted as its UTF-8 bytes (empty text counts as NULL); with
+    ``utf8=False`` the input is a binary column. Output length is
+    16 * (floor(bytes / 16) + 1).
     """
-    v = blank_to_null(s)
-    enc = F.aes_encrypt(F.encode(v, "UTF-8"), _key(key), F.lit("CBC"), F.lit("PKCS"),
-                        F.lit(bytearray(_ZERO_IV)))
+    plain = F.encode(blank_to_null(s), "UTF-8") if utf8 else (F.col(s) if isinstance(s, str) else s)
+    enc = F.aes_encrypt(plain, _key(key), F.lit("CBC"), F.lit("PKCS"), F.lit(bytearray(_ZERO_IV)))
     # Spark puts the IV in front of the cipher text; the fixed IV is implied instead.
     return F.substring(enc, 17, 1 << 30)
 
 
-def decrypt_deterministic(b: ColumnOrName, key: bytes) -> Column:
-    """Inverse of :func:`encrypt_deterministic`, returning UTF-8 text."""
+def decrypt_deterministic(b: ColumnOrName, key: bytes, utf8: bool = True) -> Column:
+    """Inverse of :func:`encrypt_deterministic`: UTF-8 text, or bytes with ``utf8=False``."""
     col = F.col(b) if isinstance(b, str) else b
     full = F.concat(F.lit(bytearray(_ZERO_IV)), col)
-    return F.decode(F.aes_decrypt(full, _key(key), F.lit("CBC"), F.lit("PKCS")), "UTF-8")
+    plain = F.aes_decrypt(full, _key(key), F.lit("CBC"), F.lit("PKCS"))
+    return F.decode(plain, "UTF-8") if utf8 else plain
