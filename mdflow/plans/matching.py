@@ -14,8 +14,6 @@ still examined exactly once, so no pair is dropped or capped.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +68,7 @@ def _score(weights: dict[str, int]) -> Column:
 
 
 def block_pairs(rows: DataFrame, parts: tuple[str, ...], fields: list[str],
-                block_rows: int = 5000) -> DataFrame:
+                block_rows: int = 5000, max_split_blocks: int = 100_000) -> DataFrame:
     """All pairs of rows with equal complete keys, distinct ``ent_id`` and ``l.ent_id < r.ent_id``.
 
     Blocks larger than ``block_rows`` are cut into ``g`` sub-blocks by a hash
@@ -83,8 +81,10 @@ def block_pairs(rows: DataFrame, parts: tuple[str, ...], fields: list[str],
     for p in parts:
         keyed = keyed.filter(F.col(p).isNotNull())
     keyed = keyed.select("rid", "ent_id", *[c for c in dict.fromkeys([*parts, *fields]) if c != "ent_id"])
-    sizes = keyed.groupBy(*parts).count().filter(F.col("count") > block_rows)
-    # Blocks above block_rows are at most count / block_rows: a bounded table.
+    sizes = (keyed.groupBy(*parts).count().filter(F.col("count") > block_rows)
+             .orderBy(F.desc("count")).limit(max_split_blocks))
+    # At most max_split_blocks rows, so safe to broadcast; a large block beyond
+    # the cap is joined whole, which is slower but still exact.
     big = F.broadcast(sizes.select(*parts, F.ceil(F.col("count") / block_rows).cast("int").alias("_g")))
     g = F.coalesce(F.col("_g"), F.lit(1))
     cut = (keyed.join(big, list(parts), "left")
@@ -164,6 +164,3 @@ def learn_match_weights(reviews: DataFrame, people: DataFrame, fields: list[str]
         (F.log2(m) - F.log2(u)).alias("agree_weight"),
         (F.log2(1 - m) - F.log2(1 - u)).alias("disagree_weight"))
 
-
-def sub_blocks(size: int, block_rows: int) -> int:
-    return max(1, math.ceil(size / block_rows))

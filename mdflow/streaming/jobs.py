@@ -29,11 +29,19 @@ from mdflow.sources.files import file_lines, file_text, line_count
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """New rows of a table as a stream: the table's files in ``tables_dir`` as they land."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """New rows of a table as a stream.
+
+    A table stored as a folder streams every file that lands in the folder;
+    a table stored as a single ``<name>.parquet`` file is one micro-batch.
+    """
+    from mdflow.sinks import fs
+    path = os.path.join(tables_dir, f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def run_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str, partition_by: list[str] | None = None) -> None:
@@ -81,11 +89,11 @@ def log_threshold(events: DataFrame, threshold: int, run_dt: dt.datetime, module
 
 def stream_log_threshold(spark: SparkSession, tables_dir: str, threshold: int = 1,
                          run_dt: dt.datetime = dt.datetime(2024, 1, 31), module: str | None = None,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Append events at or above the threshold to the process log as they stream in."""
     run = _dirs(spark, "process_log", out_dir)
     log = os.path.join(run, "log")
-    rows = log_threshold(stream_table(spark, tables_dir, "events"), threshold, run_dt,
+    rows = log_threshold(stream_table(spark, tables_dir, "events", max_files), threshold, run_dt,
                          module if module is not None else __name__)
     run_to_sink(rows, log, os.path.join(run, "_ck"))
     return spark.read.parquet(log)
