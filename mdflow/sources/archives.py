@@ -1,0 +1,41 @@
+"""Zip archives as rows: one row per archive member with its bytes.
+
+Each archive is one input row; its members are read in memory inside the
+task with ``zipfile`` and emitted in batches, so nothing is extracted to disk
+and archives are spread over tasks like any other rows.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+MEMBER_SCHEMA = ("archive_name string, member_name string, member_size long, "
+                 "compressed_size long, modified_ts timestamp_ntz, content binary")
+
+
+def zip_members(archives: DataFrame, name_col: str = "archive_name", content_col: str = "content",
+                batch_rows: int = 256) -> DataFrame:
+    """Every file member of every zip archive; directories inside archives are skipped."""
+
+    def read(batches):
+        for pdf in batches:
+            out = []
+            for name, data in zip(pdf[name_col], pdf[content_col]):
+                with zipfile.ZipFile(io.BytesIO(bytes(data))) as zf:
+                    for info in zf.infolist():
+                        if info.is_dir():
+                            continue
+                        out.append({"archive_name": name, "member_name": info.filename,
+                                    "member_size": info.file_size, "compressed_size": info.compress_size,
+                                    "modified_ts": pd.Timestamp(*info.date_time), "content": zf.read(info)})
+                        if len(out) >= batch_rows:
+                            yield pd.DataFrame(out)
+                            out = []
+            if out:
+                yield pd.DataFrame(out)
+
+    return archives.select(name_col, content_col).mapInPandas(read, MEMBER_SCHEMA)
