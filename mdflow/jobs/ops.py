@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mdflow.catalog import SCHEMAS, read_table, work_path
 from mdflow.jobs.person import _dim
+from mdflow.operators.projection import filter_trailing_days
 from mdflow.operators.relational import assign_surrogate_keys as number_rows
 from mdflow.operators.sessions import session_audit as pair_sessions
 from mdflow.plans import matching as M
@@ -71,9 +72,8 @@ def session_audit(spark: SparkSession, tables_dir: str, excluded: tuple[str, ...
 def recent_sessions(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2024, 12, 31),
                     days: float = 30.0) -> DataFrame:
     """Session events at or after ``as_of`` minus ``days`` (no upper bound)."""
-    since = as_of - dt.timedelta(days=days)
     events = read_table(spark, tables_dir, "session_events")
-    return events.filter(F.col("event_ts") >= F.lit(since).cast("timestamp_ntz")).select(
+    return filter_trailing_days(events, "event_ts", days, as_of).select(
         "event_id", "event_kind", "session_id", "db_user", "event_ts")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mdflow.catalog import read_table, read_tables, work_path
 from mdflow.functions.dates import format_value
 from mdflow.operators.junk import junk_flags
+from mdflow.operators.projection import filter_optional_params
 from mdflow.operators.relational import keep_first
 from mdflow.plans import person as P
 from mdflow.sinks.tables import load_full_refresh as refresh_table
@@ -167,10 +168,7 @@ def search_persons(spark: SparkSession, tables_dir: str, last_name: str | None =
                    first_name: str | None = None, name_type: str | None = None) -> DataFrame:
     """Names filtered by optional parameters; a NULL parameter keeps every row."""
     names = read_table(spark, tables_dir, "person_names")
-    for col, value in (("last_name", last_name), ("first_name", first_name), ("name_type", name_type)):
-        if value is not None:
-            names = names.filter(F.col(col) == F.lit(value.upper()))
-    return names
+    return filter_optional_params(names, last_name=last_name, first_name=first_name, name_type=name_type)
 
 
 def load_full_refresh(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:

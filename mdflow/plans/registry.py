@@ -11,8 +11,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mdflow.catalog import PERSON_COLUMNS
+from mdflow.operators.projection import project_conform
 from mdflow.operators.relational import either_key_join, skew_join, union_all
 
 COMPARED_COLUMNS = [name for name, _ in PERSON_COLUMNS]
@@ -90,6 +92,13 @@ def either_key_matches(facts: DataFrame, snapshot: DataFrame, hot_rows: int = 1_
                     matched.alias("matched_by"))
 
 
+# Target layout of conformed encounters; attending_id has no source column.
+ENCOUNTER_TARGET = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("enterprise_id", T.StringType()),
+    T.StructField("local_id", T.StringType()), T.StructField("enc_num", T.StringType()),
+    T.StructField("admit_ts", T.TimestampNTZType()), T.StructField("attending_id", T.StringType()),
+    T.StructField("loaded_dt", T.TimestampNTZType()), T.StructField("loaded_by", T.StringType())])
+
 REPORT_COLUMNS = ["source_system_cd", "filename", "enc_num", "fact_ent_id", "fact_mrn",
                   "master_ent_id", "master_local_id", "issue"]
 
@@ -145,9 +154,8 @@ def reconcile_encounters(facts: DataFrame, snapshot: DataFrame, dim: DataFrame,
 
 def conform_encounters(facts: DataFrame, loaded_by: str, as_of) -> DataFrame:
     """Facts in the target layout with source, load time and loader stamps."""
-    return facts.select(
-        F.upper(F.trim(F.col("source_system_cd"))).alias("source"),
-        F.col("ent_id").alias("enterprise_id"), F.col("mrn").alias("local_id"), "enc_num",
-        F.col("admit_dt").alias("admit_ts"), F.lit(None).cast("string").alias("attending_id"),
-        F.lit(as_of).cast("timestamp_ntz").alias("loaded_dt"), F.lit(loaded_by).alias("loaded_by"))
+    staged = facts.withColumn("source", F.upper(F.trim(F.col("source_system_cd"))))
+    return project_conform(staged, ENCOUNTER_TARGET,
+                           renames={"ent_id": "enterprise_id", "mrn": "local_id", "admit_dt": "admit_ts"},
+                           constants={"loaded_dt": as_of, "loaded_by": loaded_by})
 

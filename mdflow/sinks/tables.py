@@ -58,6 +58,11 @@ def load_full_refresh(spark: SparkSession, df: DataFrame, table_dir: str) -> Dat
     return read_current(spark, table_dir, df.schema)
 
 
+def refresh_materialized(spark: SparkSession, query: DataFrame, table_dir: str) -> DataFrame:
+    """Recompute a stored query in full and make the result the table's current version."""
+    return load_full_refresh(spark, query, table_dir)
+
+
 def load_append_snapshot(spark: SparkSession, df: DataFrame, history_dir: str, load_dt,
                          load_col: str = "load_dt") -> None:
     """Add ``df`` to a history table as the load at ``load_dt``.

@@ -121,3 +121,27 @@ def test_block_pairs_split_hot_blocks_exactly(spark):
     smiths = [p for p in people if p[2] == "SMITH"]
     expected = sum(1 for a, b in itertools.permutations(smiths, 2) if a[1] < b[1])
     assert sum(whole.values()) == expected
+
+
+def test_generators(spark):
+    from mdflow.operators import generators as gen
+    assert [r.n for r in gen.generate_rows(spark, 3).collect()] == [1, 2, 3]
+    assert gen.generate_rows(spark, 0).count() == 0
+    assert [r.value for r in gen.generate_strings(spark, 2, "ab").collect()] == ["aa", "ab", "ba", "bb"]
+    got = gen.generate_strings(spark, 2, partitions=4)
+    assert got.count() == 39 ** 2 and got.distinct().count() == 39 ** 2
+    df = spark.createDataFrame([(3,), (0,), (-1,)], "n int")
+    assert [r[0] for r in df.select(gen.sequence_per_row(F.col("n"))).collect()] == [[1, 2, 3], [], []]
+
+
+def test_project_conform_and_optional_filters(spark):
+    from pyspark.sql import types as T
+    from mdflow.operators.projection import filter_optional_params, project_conform
+    df = spark.createDataFrame([("a", "X"), ("b", None)], "src string, kind string")
+    target = T.StructType([T.StructField("dst", T.StringType()), T.StructField("absent", T.LongType()),
+                           T.StructField("stamp", T.StringType())])
+    out = project_conform(df, target, {"src": "dst"}, {"stamp": "me"}).collect()
+    assert [tuple(r) for r in out] == [("a", None, "me"), ("b", None, "me")]
+    assert filter_optional_params(df, kind="x").count() == 1
+    assert filter_optional_params(df, strict=False, kind="x").count() == 2
+    assert filter_optional_params(df, kind=None).count() == 2
