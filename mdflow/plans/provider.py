@@ -1,0 +1,35 @@
+"""Provider dimension: typed identifiers pivoted wide, joined to extension, address and state.
+
+Identifier rows carry a type id that a type table names; one output column per
+listed type name holds the greatest identifier of that type (binary order),
+with no first-line step. The address form inner-joins the provider's
+extension, address and state, so a provider missing any of them is dropped and
+a provider with several distinct addresses has one row per address.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mdflow.operators.relational import pivot_max
+
+
+def provider_ids_wide(ids: DataFrame, id_types: DataFrame, type_names: list[str]) -> DataFrame:
+    """(prov_id, one column per type name) with the greatest identifier of each type."""
+    typed = ids.join(id_types, ids["identity_type_id"] == id_types["id_type"], "left").select(
+        "prov_id", "identity_id", "id_type_name")
+    cases = {name.lower(): F.col("id_type_name") == name for name in type_names}
+    return pivot_max(typed, ["prov_id"], "identity_id", cases)
+
+
+def dim_provider(providers: DataFrame, ids: DataFrame, id_types: DataFrame, type_names: list[str],
+                 extensions: DataFrame | None = None, addresses: DataFrame | None = None,
+                 states: DataFrame | None = None) -> DataFrame:
+    """One row per provider (or per provider and distinct address in the address form)."""
+    wide = providers.join(provider_ids_wide(ids, id_types, type_names), "prov_id", "left")
+    if addresses is None:
+        return wide
+    full = (wide.join(extensions, "prov_id", "inner").join(addresses, "prov_id", "inner")
+            .join(states, "state_id", "inner"))
+    return full.drop("state_id").distinct()
