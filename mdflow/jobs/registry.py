@@ -82,10 +82,18 @@ def conform_encounters(spark: SparkSession, tables_dir: str, loaded_by: str = "m
     return R.conform_encounters(_facts(spark, tables_dir), loaded_by, as_of)
 
 
-def _copy_history(spark: SparkSession, tables_dir: str, history_dir: str) -> None:
-    snaps = _snapshots(spark, tables_dir)
-    snaps.select(*[c for c in snaps.columns if c != "load_dt"], "load_dt").write \
-        .partitionBy("load_dt").parquet(history_dir)
+def _ensure_history(spark: SparkSession, tables_dir: str, history_dir: str) -> DataFrame:
+    """The snapshot history table, first copied from the registry snapshots when it does not exist yet."""
+    from mdflow.sinks import fs
+    if not fs.exists(spark, history_dir):
+        snaps = _snapshots(spark, tables_dir)
+        snaps.write.partitionBy("load_dt").parquet(history_dir)
+    return read_history(spark, history_dir, SNAPSHOT_SCHEMA)
+
+
+def _loads(history: DataFrame) -> list:
+    # One row per load time: a small summary.
+    return sorted((r[0] for r in history.select("load_dt").distinct().collect()), reverse=True)
 
 
 def load_append_snapshot(spark: SparkSession, tables_dir: str, load_dt: dt.datetime | None = None,
@@ -96,11 +104,13 @@ def load_append_snapshot(spark: SparkSession, tables_dir: str, load_dt: dt.datet
     load time replaces that partition rather than adding it twice.
     """
     history = history_dir or work_path(spark, "registry_history")
-    _copy_history(spark, tables_dir, history)
-    current = read_history(spark, history, SNAPSHOT_SCHEMA)
-    newest = R.newest_loads(current, "load_dt", 1)
-    stamp = load_dt or (newest[0] + dt.timedelta(days=1) if newest else dt.datetime(2025, 1, 1, 2))
-    latest = R.load_rows(current, newest[0] if newest else None).checkpoint(eager=True)
+    current = _ensure_history(spark, tables_dir, history)
+    loads = _loads(current)
+    stamp = load_dt or (loads[0] + dt.timedelta(days=1) if loads else dt.datetime(2025, 1, 1, 2))
+    source = next((t for t in loads if t != stamp), None)
+    if source is not None and stamp <= source:
+        raise ValueError("load_dt must be later than every existing load")
+    latest = R.load_rows(current, source).checkpoint(eager=True)
     append_load(spark, latest, history, stamp)
     return read_history(spark, history, SNAPSHOT_SCHEMA)
 
@@ -110,30 +120,31 @@ def delta_feed(spark: SparkSession, tables_dir: str, load_dt: dt.datetime | None
     """Land the registry files as a new load, keep it in history and export the changes.
 
     Rejected lines go to a quarantine folder. The change file holds the I and
-    U rows of the landed load against the previous newest load.
+    U rows of the landed load against the previous newest load. Running again
+    with the same ``out_dir`` and ``load_dt`` replaces that load and its outputs.
     """
     from mdflow.jobs.files import parse_registry
     from mdflow.sources import flat
     run = out_dir or work_path(spark, "delta_feed")
     history = os.path.join(run, "history")
-    _copy_history(spark, tables_dir, history)
-    before = R.newest_loads(read_history(spark, history, SNAPSHOT_SCHEMA), "load_dt", 1)
-    stamp = load_dt or (before[0] + dt.timedelta(days=1) if before else dt.datetime(2025, 1, 1, 2))
-    if before and stamp <= before[0]:
+    loads = _loads(_ensure_history(spark, tables_dir, history))
+    stamp = load_dt or (loads[0] + dt.timedelta(days=1) if loads else dt.datetime(2025, 1, 1, 2))
+    earlier = [t for t in loads if t != stamp]
+    if earlier and stamp <= earlier[0]:
         raise ValueError("load_dt must be later than every existing load")
-    parsed = parse_registry(spark, tables_dir)
-    parsed_dir = os.path.join(run, "parsed")
-    parsed.write.parquet(parsed_dir)
+    tag = stamp.strftime("%Y%m%d%H%M%S")
+    parsed_dir = os.path.join(run, f"parsed_{tag}")
+    parse_registry(spark, tables_dir).write.mode("overwrite").parquet(parsed_dir)
     stored = spark.read.parquet(parsed_dir)
-    flat.rejected(stored).write.parquet(os.path.join(run, "quarantine"))
+    flat.rejected(stored).write.mode("overwrite").parquet(os.path.join(run, f"quarantine_{tag}"))
     landed = flat.loaded(stored).select(*REGISTRY_FIELDS)
     append_load(spark, landed, history, stamp)
     changes = R.snapshot_cdc(read_history(spark, history, SNAPSHOT_SCHEMA))
-    change_dir = os.path.join(run, "changes")
-    changes.write.parquet(change_dir)
+    change_dir = os.path.join(run, f"changes_{tag}")
+    changes.write.mode("overwrite").parquet(change_dir)
     stored_changes = spark.read.schema(changes.schema).parquet(change_dir)
-    write_lines(spark, stored_changes.select(delimited_lines(stored_changes, "|", "strip").alias("value")),
-                os.path.join(run, "change_file"))
+    stored_changes.select(delimited_lines(stored_changes, "|", "strip").alias("value")).write.mode(
+        "overwrite").text(os.path.join(run, f"change_file_{tag}"))
     return stored_changes
 
 

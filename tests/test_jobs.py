@@ -131,6 +131,8 @@ def test_snapshot_append_is_idempotent(spark, small):
     latest = snaps.filter(F.col("load_dt") == newest)
     n1 = registry.load_append_snapshot(spark, small, dt.datetime(2025, 1, 1, 2), hist).count()
     assert n1 == snaps.count() + latest.count()
+    rerun = registry.load_append_snapshot(spark, small, dt.datetime(2025, 1, 1, 2), hist)
+    assert rerun.count() == n1
     tbl.load_append_snapshot(spark, latest, hist, dt.datetime(2025, 1, 1, 2))
     after = tbl.read_history(spark, hist, snaps.schema)
     assert after.count() == n1
@@ -153,6 +155,13 @@ def test_delta_feed_lands_registry_files_and_reports_changes(spark, small):
     assert {r.mrn for r in changes} <= keyed
     with pytest.raises(ValueError):
         registry.delta_feed(spark, small, load_dt=dt.datetime(2000, 1, 1), out_dir=os.path.join(out, "old"))
+    stamp = dt.datetime(2025, 2, 1, 2)
+    first = Counter(tuple(r) for r in registry.delta_feed(spark, small, stamp, os.path.join(out, "again")).collect())
+    rerun = Counter(tuple(r) for r in registry.delta_feed(spark, small, stamp, os.path.join(out, "again")).collect())
+    assert first == rerun
+    from mdflow.catalog import SCHEMAS
+    hist = tbl.read_history(spark, os.path.join(out, "again", "history"), SCHEMAS["registry_snapshots"])
+    assert hist.filter(F.col("load_dt") == stamp).count() == landed.count()
 
 
 def test_vendor_feeds_count_written_lines(spark, small):
