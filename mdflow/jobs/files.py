@@ -22,6 +22,7 @@ from mdflow.operators.relational import bucket_bounds as bounds
 from mdflow.sinks.files import export_typed_snapshot as typed_snapshot
 from mdflow.sinks.files import read_binary_files, write_row_files
 from mdflow.sinks.text import delimited_lines, write_lines
+from mdflow.plans.transfers import transfer_rows
 from mdflow.sources import flat
 from mdflow.sources.files import decode_files, file_lines, file_text, line_count, split_lines
 from mdflow.sources.layouts import (CALC_DIR, CALC_MAX_LENGTHS, CALC_SCHEMA, PERSON_LIST_DIR,
@@ -139,11 +140,7 @@ def file_line_counts(spark: SparkSession, tables_dir: str, directory: str | None
 def transfer_log(spark: SparkSession, tables_dir: str, transfer_date: dt.datetime | None = None,
                  log_dir: str | None = None) -> DataFrame:
     """Append size, line count and transfer time of every landed file to the transfer log."""
-    files = _files(spark, tables_dir)
-    rows = files.select(
-        "file_id", "directory", "file_name", F.length("content").cast("long").alias("file_size_bytes"),
-        line_count(file_text(F.col("file_name"), F.col("content"))).alias("num_of_recs"),
-        (F.lit(transfer_date).cast("timestamp_ntz") if transfer_date else F.col("modified_ts")).alias("transfer_date"))
+    rows = transfer_rows(_files(spark, tables_dir), transfer_date)
     target = log_dir or work_path(spark, "transfer_log")
     rows.write.mode("append").parquet(target)
     return spark.read.schema(rows.schema).parquet(target)

@@ -25,7 +25,8 @@ from mdflow.catalog import REGISTRY_FIELDS, SCHEMAS, work_path
 from mdflow.operators.relational import keep_first
 from mdflow.operators.sessions import SESSION_COLUMNS, SESSION_KEYS, SYSTEM_USERS
 from mdflow.sources import flat
-from mdflow.sources.files import file_lines, file_text, line_count
+from mdflow.plans.transfers import transfer_rows
+from mdflow.sources.files import file_lines
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -59,10 +60,7 @@ def _dirs(spark: SparkSession, label: str, out_dir: str | None) -> str:
 
 def file_arrivals(files: DataFrame) -> DataFrame:
     """Arrival log rows: size as stored, line count after gzip decoding, arrival time."""
-    return files.select(
-        "file_id", "directory", "file_name", F.length("content").cast("long").alias("file_size_bytes"),
-        line_count(file_text(F.col("file_name"), F.col("content"))).alias("num_of_recs"),
-        F.col("modified_ts").alias("arrival_ts"))
+    return transfer_rows(files).withColumnRenamed("transfer_date", "arrival_ts")
 
 
 def stream_file_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

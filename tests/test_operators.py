@@ -145,3 +145,15 @@ def test_project_conform_and_optional_filters(spark):
     assert filter_optional_params(df, kind="x").count() == 1
     assert filter_optional_params(df, strict=False, kind="x").count() == 2
     assert filter_optional_params(df, kind=None).count() == 2
+
+
+def test_daily_transfer_rows_take_time_from_minute_folders(spark):
+    from mdflow.plans.transfers import daily_transfer_rows
+    # Made-up landed files in minute-named folders.
+    rows = [(1, "/in/202401021530", "a.txt", dt.datetime(2024, 1, 3), bytearray(b"x\ny\n")),
+            (2, "/in/202401030001", "b.txt", dt.datetime(2024, 1, 3), bytearray(b"z")),
+            (3, "/in/calc", "c.txt", dt.datetime(2024, 1, 2), bytearray(b""))]
+    df = spark.createDataFrame(rows, "file_id long, directory string, file_name string, modified_ts timestamp_ntz, "
+                                     "content binary")
+    got = [tuple(r) for r in daily_transfer_rows(df, dt.date(2024, 1, 2)).collect()]
+    assert got == [(1, "/in/202401021530", "a.txt", 4, 2, dt.datetime(2024, 1, 2, 15, 30))]
