@@ -44,6 +44,23 @@ def person_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.person_master(_stage(spark, tables_dir))
 
 
+def person_master_inactive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master rows of retired entities, one per name, sex, birth date, enterprise id and legacy ids."""
+    stage = P.stage_person(*read_tables(spark, tables_dir, *ENTITY_TABLES), profile="inactive")
+    return P.person_master_variant(stage, "inactive")
+
+
+def person_master_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master rows that pass the substring junk rules, for building a new target system."""
+    return P.person_master_variant(_stage(spark, tables_dir), "build")
+
+
+def dim_person_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person dimension built from the split master, secondary ids coalesced in the dimension."""
+    split = P.person_master_variant(_stage(spark, tables_dir), "split")
+    return P.dim_person(split, read_table(spark, tables_dir, "person_contacts"))
+
+
 def dim_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The person dimension with contact fields, junk people removed."""
     return _dim(spark, tables_dir)

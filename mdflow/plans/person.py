@@ -49,22 +49,22 @@ def code_lookup(codes: DataFrame, category: str, id_name: str, code_name: str) -
         F.col("code_id").alias(id_name), F.col("code").alias(code_name))
 
 
-def current_names(names: DataFrame, name_type: str = "L") -> DataFrame:
-    return names.filter((F.col("name_type") == name_type) & (F.col("current_flag") == 1))
+def current_names(names: DataFrame, name_type: str = "L", current: int = 1) -> DataFrame:
+    return names.filter((F.col("name_type") == name_type) & (F.col("current_flag") == current))
 
 
-def current_addresses(addresses: DataFrame, addr_type: str = "Home") -> DataFrame:
-    return addresses.filter((F.col("addr_type") == addr_type) & (F.col("current_flag") == 1))
+def current_addresses(addresses: DataFrame, addr_type: str = "Home", current: int = 1) -> DataFrame:
+    return addresses.filter((F.col("addr_type") == addr_type) & (F.col("current_flag") == current))
 
 
-def current_attributes(persons: DataFrame, names: DataFrame, addresses: DataFrame) -> DataFrame:
+def current_attributes(persons: DataFrame, names: DataFrame, addresses: DataFrame, current: int = 1) -> DataFrame:
     """Every entity with its current legal names and current home addresses (left joins).
 
     The type and current tests restrict the joined rows, not the entities, so
     an entity without them keeps one row with NULLs; several current rows fan out.
     """
-    n = current_names(names).select("objid", "last_name", "first_name", "middle_name")
-    a = current_addresses(addresses).select("objid", "street", "other_designation", "city",
+    n = current_names(names, current=current).select("objid", "last_name", "first_name", "middle_name")
+    a = current_addresses(addresses, current=current).select("objid", "street", "other_designation", "city",
                                             "state_code_id", "zip")
     return persons.join(n, "objid", "left").join(a, "objid", "left")
 
@@ -76,18 +76,29 @@ def decode_sex_state(df: DataFrame, codes: DataFrame) -> DataFrame:
     return df.join(sex, "sex_code_id", "left").join(state, "state_code_id", "left")
 
 
+# Staging profiles: the active flag required of entities and identifier rows,
+# and the current flag required of names and addresses.
+PROFILES = {"active": (1, 1), "inactive": (0, 0)}
+
+
 def stage_person(persons: DataFrame, identifiers: DataFrame, names: DataFrame, addresses: DataFrame,
-                 codes: DataFrame, authorities: tuple[int, ...] = STAGE_AUTHORITIES) -> DataFrame:
+                 codes: DataFrame, authorities: tuple[int, ...] = STAGE_AUTHORITIES,
+                 profile: str = "active") -> DataFrame:
     """One row per active identifier of an active real entity, with its current attributes.
 
     Entities must have ``active_flag = 1`` and ``pseudo_person_flag = 0``;
     identifier rows must be active and from a listed authority. Each one is
     joined to every current legal name and current home address (left joins)
     and to the sex and state codes. Empty strings become NULL.
+
+    The ``inactive`` profile takes retired entities instead: entity and
+    identifier rows with active flag 0 and names and addresses with current
+    flag 0. A different source system is staged by passing its authorities.
     """
-    people = persons.filter((F.col("active_flag") == 1) & (F.col("pseudo_person_flag") == 0))
-    ids = identifiers.filter((F.col("active_flag") == 1) & F.col("authority_id").isin(list(authorities)))
-    entity = decode_sex_state(current_attributes(people, names, addresses), codes)
+    active, current = PROFILES[profile]
+    people = persons.filter((F.col("active_flag") == active) & (F.col("pseudo_person_flag") == 0))
+    ids = identifiers.filter((F.col("active_flag") == active) & F.col("authority_id").isin(list(authorities)))
+    entity = decode_sex_state(current_attributes(people, names, addresses, current), codes)
     staged = ids.select("objid", "id_value", "id_type", "authority_id").join(
         entity.select("objid", "ent_id", "last_name", "first_name", "middle_name", "sex",
                       "birth_date", "street", "other_designation", "city", "state", "zip"),
@@ -116,6 +127,40 @@ def person_master(stage: DataFrame) -> DataFrame:
     return wide.withColumn("secondary_id", F.coalesce("_s1", "_s2", "_s3")).select(*MASTER_COLUMNS)
 
 
+SPLIT_ID_COLUMNS = ["ssn", "legacy_id_1", "legacy_id_2", "secondary_id_1", "secondary_id_2", "secondary_id_3"]
+INACTIVE_KEY = ["first_name", "last_name", "sex", "birth_date", "ent_id", "legacy_id_1", "legacy_id_2"]
+
+
+def person_master_variant(stage: DataFrame, variant: str = "active") -> DataFrame:
+    """The master in one of its variants.
+
+    * ``active``: :func:`person_master`.
+    * ``inactive``: one row per first name, last name, sex, birth date,
+      enterprise id and the two legacy ids; among rows sharing those, the
+      least by all other columns (NULLs last), so the survivor is fixed.
+    * ``build``: rows the ``substring`` junk rules keep.
+    * ``split``: the three secondary ids stay in their own columns and there
+      is no target id; they are coalesced later, in the dimension.
+    """
+    if variant == "split":
+        auth = F.col("authority_id")
+        cases = {"ssn": auth == SSN_AUTHORITY, "legacy_id_1": auth == LEGACY_AUTHORITIES[0],
+                 "legacy_id_2": auth == LEGACY_AUTHORITIES[1]}
+        cases.update({f"secondary_id_{i + 1}": auth == a for i, a in enumerate(SECONDARY_AUTHORITIES)})
+        return pivot_max(stage, ["ent_id", *ATTRIBUTE_COLUMNS], "id_value", cases).select(
+            "ent_id", *ATTRIBUTE_COLUMNS, *SPLIT_ID_COLUMNS)
+    master = person_master(stage)
+    if variant == "active":
+        return master
+    if variant == "build":
+        return master.filter(junk_flags("substring")["kept"])
+    if variant == "inactive":
+        rest = [c for c in MASTER_COLUMNS if c not in INACTIVE_KEY]
+        order = [x for c in rest for x in (F.col(c).isNull(), F.col(c))]
+        return keep_first(master, INACTIVE_KEY, order).select(*MASTER_COLUMNS)
+    raise ValueError(f"unknown master variant {variant!r}")
+
+
 def first_contacts(contacts: DataFrame) -> DataFrame:
     """The oldest (lowest ``record_num``) contact record of each enterprise id."""
     keyed = contacts.filter(F.col("ent_id").isNotNull())
@@ -133,8 +178,12 @@ def dim_person(master: DataFrame, contacts: DataFrame, rules: str = "exact") ->
 
     The contact fields come from the oldest secondary record of the same
     enterprise id and replace any master value, even when NULL. A row is kept
-    only when the junk rules are known to be false for it.
+    only when the junk rules are known to be false for it. A split master has
+    its secondary ids coalesced here, in priority order.
     """
+    if "secondary_id_1" in master.columns:
+        master = master.withColumn("secondary_id", F.coalesce("secondary_id_1", "secondary_id_2", "secondary_id_3")) \
+            .withColumn("target_id", F.lit(None).cast("string")).select(*MASTER_COLUMNS)
     enriched = enrich_first_contact(master, contacts, CONTACT_COLUMNS)
     enriched = enriched.select(*MASTER_COLUMNS, *[blank_to_null(F.col(c)).alias(c) for c in CONTACT_COLUMNS])
     return enriched.filter(junk_flags(rules)["kept"]).select(*DIM_COLUMNS)

@@ -157,3 +157,29 @@ def test_daily_transfer_rows_take_time_from_minute_folders(spark):
                                      "content binary")
     got = [tuple(r) for r in daily_transfer_rows(df, dt.date(2024, 1, 2)).collect()]
     assert got == [(1, "/in/202401021530", "a.txt", 4, 2, dt.datetime(2024, 1, 2, 15, 30))]
+
+
+def test_master_variants(spark):
+    from mdflow.plans import person as P
+    cols = ("objid long, ent_id string, id_value string, id_type string, authority_id long, last_name string, "
+            "first_name string, middle_name string, sex string, birth_date date, street string, "
+            "other_designation string, city string, state string, zip string")
+    d = dt.date(1980, 1, 1)
+    stage = spark.createDataFrame([
+        (1, "E1", "S1", "SS", 100, "Ray", "Ann", None, "F", d, "1 A St", None, "X", "AA", None),
+        (1, "E1", "L1", "MR", 201, "Ray", "Ann", None, "F", d, "1 A St", None, "X", "AA", None),
+        (1, "E1", "P2", "MR", 302, "Ray", "Ann", None, "F", d, "1 A St", None, "X", "AA", None),
+        (1, "E1", "P3", "MR", 303, "Ray", "Ann", None, "F", d, "1 A St", None, "X", "AA", None),
+        (1, "E1", "L1", "MR", 201, "Ray", "Ann", None, "F", d, "2 B St", None, "Y", "AA", None),
+        (2, "E2", "L9", "MR", 201, "Blood", "Bank", None, "M", d, None, None, None, None, None)], cols)
+    split = {r.street: r for r in P.person_master_variant(stage, "split").collect() if r.ent_id == "E1"}
+    assert split["1 A St"].secondary_id_1 is None and split["1 A St"].secondary_id_2 == "P2"
+    assert split["1 A St"].secondary_id_3 == "P3" and "target_id" not in P.person_master_variant(stage, "split").columns
+    inactive = P.person_master_variant(stage, "inactive").collect()
+    assert [(r.ent_id, r.street) for r in inactive if r.ent_id == "E1"] == [("E1", "1 A St")]
+    build = P.person_master_variant(stage, "build").collect()
+    assert {r.ent_id for r in build} == {"E1"}
+    contacts = spark.createDataFrame([], "record_num long, ent_id string, " + ", ".join(
+        f"{c} string" for c in P.CONTACT_COLUMNS))
+    dim = P.dim_person(P.person_master_variant(stage, "split"), contacts).collect()
+    assert {r.secondary_id for r in dim if r.ent_id == "E1"} == {"P2", None}
