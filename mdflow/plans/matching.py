@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mdflow.operators.graph import connected_components
-from mdflow.operators.relational import keep_first, union_all, union_priority
+from mdflow.operators.relational import keep_first, skew_join, union_all, union_priority
 
 # Match tiers in priority order: the fields of each tier's blocking key.
 TIERS = (
@@ -42,13 +42,14 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     return df.withColumn("rid", F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
-def tier_members(rows: DataFrame, tier: int, parts: tuple[str, ...]) -> DataFrame:
+def tier_members(rows: DataFrame, tier: int, parts: tuple[str, ...], hot_rows: int = 1_000_000) -> DataFrame:
     """Rows whose complete tier key is shared with at least one other row."""
     keyed = rows
     for p in parts:
         keyed = keyed.filter(F.col(p).isNotNull())
     shared = keyed.groupBy(*parts).count().filter(F.col("count") > 1).drop("count")
-    members = keyed.join(shared, list(parts), "left_semi")
+    # A placeholder key can hold a large share of the rows: salt it across tasks.
+    members = skew_join(keyed, shared, list(parts), "left_semi", hot_rows)
     key = F.concat_ws("#", *[_key_text(p, rows) for p in parts])
     return members.select("rid", "ent_id", F.lit(tier).alias("tier"), key.alias("match_key"))
 
@@ -129,7 +130,7 @@ def verified_clusters(reviews: DataFrame) -> DataFrame:
 
 
 def learn_match_weights(reviews: DataFrame, people: DataFrame, fields: list[str] | None = None,
-                        smoothing: float = 0.5) -> DataFrame:
+                        smoothing: float = 0.5, hot_rows: int = 1_000_000) -> DataFrame:
     """Field-agreement weights estimated from reviewer verdicts (Fellegi-Sunter style).
 
     For reviewed pairs with a verdict (``verified`` 1 = same person, 2 =
@@ -144,7 +145,9 @@ def learn_match_weights(reviews: DataFrame, people: DataFrame, fields: list[str]
     pairs = reviews.filter(F.col("verified").isin(1, 2)).select("match_id", "ent_id", "match_ent_id", "verified")
     a = one.select(F.col("ent_id").alias("_a"), *[F.col(f).alias(f"a_{f}") for f in fields])
     b = one.select(F.col("ent_id").alias("_b"), *[F.col(f).alias(f"b_{f}") for f in fields])
-    joined = pairs.join(a, pairs["ent_id"] == a["_a"]).join(b, pairs["match_ent_id"] == b["_b"])
+    # One entity can recur in many reviewed pairs: salt hot ids on the pair side.
+    joined = skew_join(pairs.withColumnRenamed("ent_id", "_a"), a, ["_a"], "inner", hot_rows)
+    joined = skew_join(joined.withColumnRenamed("match_ent_id", "_b"), b, ["_b"], "inner", hot_rows)
     is_match = F.col("verified") == 1
     aggs = [F.sum(F.when(is_match, 1).otherwise(0)).alias("n_match"),
             F.sum(F.when(~is_match, 1).otherwise(0)).alias("n_non")]
