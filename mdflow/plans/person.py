@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mdflow.functions.text import blank_to_null
 from mdflow.operators.junk import junk_flags
+from mdflow.operators.projection import first_present
 from mdflow.operators.relational import keep_first, pivot_max, pivot_min, union_all
 
 # Assigning authorities of the identifier systems kept in the master.
@@ -124,7 +125,7 @@ def person_master(stage: DataFrame) -> DataFrame:
         "target_id": auth == TARGET_AUTHORITY,
     }
     wide = pivot_max(stage, ["ent_id", *ATTRIBUTE_COLUMNS], "id_value", cases)
-    return wide.withColumn("secondary_id", F.coalesce("_s1", "_s2", "_s3")).select(*MASTER_COLUMNS)
+    return wide.withColumn("secondary_id", first_present("_s1", "_s2", "_s3")).select(*MASTER_COLUMNS)
 
 
 SPLIT_ID_COLUMNS = ["ssn", "legacy_id_1", "legacy_id_2", "secondary_id_1", "secondary_id_2", "secondary_id_3"]
@@ -182,7 +183,7 @@ def dim_person(master: DataFrame, contacts: DataFrame, rules: str = "exact") ->
     its secondary ids coalesced here, in priority order.
     """
     if "secondary_id_1" in master.columns:
-        master = master.withColumn("secondary_id", F.coalesce("secondary_id_1", "secondary_id_2", "secondary_id_3")) \
+        master = master.withColumn("secondary_id", first_present("secondary_id_1", "secondary_id_2", "secondary_id_3")) \
             .withColumn("target_id", F.lit(None).cast("string")).select(*MASTER_COLUMNS)
     enriched = enrich_first_contact(master, contacts, CONTACT_COLUMNS)
     enriched = enriched.select(*MASTER_COLUMNS, *[blank_to_null(F.col(c)).alias(c) for c in CONTACT_COLUMNS])

@@ -147,6 +147,14 @@ def test_project_conform_and_optional_filters(spark):
     assert filter_optional_params(df, kind=None).count() == 2
 
 
+def test_first_present_takes_the_first_non_null_in_order(spark):
+    from mdflow.operators.projection import first_present
+    df = spark.createDataFrame([("a", "b", "c"), (None, "b", "c"), (None, None, "c"), (None, None, None),
+                                ("", None, "c")], "x string, y string, z string")
+    got = [r[0] for r in df.select(first_present("x", F.col("y"), "z")).collect()]
+    assert got == ["a", "b", "c", None, ""]
+
+
 def test_daily_transfer_rows_take_time_from_minute_folders(spark):
     from mdflow.plans.transfers import daily_transfer_rows
     # Made-up landed files in minute-named folders.
