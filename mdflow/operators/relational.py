@@ -57,6 +57,8 @@ def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
     a retried task reproduces it); right rows of that key are replicated once
     per salt. Every left row still meets every matching right row exactly
     once, so inner, left, semi and anti joins keep their exact results.
+    The salt hashes every column of ``left``, so project it to the columns
+    the result needs before calling, or the scan reads them all.
     """
     hot = F.broadcast(hot_keys(left, keys, hot_rows).withColumn("_hot", F.lit(True)))
     salt_expr = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))

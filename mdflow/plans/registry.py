@@ -105,9 +105,12 @@ REPORT_COLUMNS = ["source_system_cd", "filename", "enc_num", "fact_ent_id", "fac
 
 def _anti_route(facts: DataFrame, master_keys: DataFrame, key_col: str, hot_rows: int) -> DataFrame:
     keys = master_keys.select(F.col(key_col).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    orphans = skew_join(facts.withColumn("_k", F.col("mrn")), keys, ["_k"], "left_anti", hot_rows)
-    return orphans.select("source_system_cd", "filename", "enc_num", F.col("ent_id").alias("fact_ent_id"),
-                          F.col("mrn").alias("fact_mrn"), F.lit(None).cast("string").alias("master_ent_id"),
+    # Project first: the salt hashes every column of the join's left side.
+    f = facts.select("source_system_cd", "filename", "enc_num", F.col("ent_id").alias("fact_ent_id"),
+                     F.col("mrn").alias("fact_mrn"), F.col("mrn").alias("_k"))
+    orphans = skew_join(f, keys, ["_k"], "left_anti", hot_rows)
+    return orphans.select("source_system_cd", "filename", "enc_num", "fact_ent_id", "fact_mrn",
+                          F.lit(None).cast("string").alias("master_ent_id"),
                           F.lit(None).cast("string").alias("master_local_id"),
                           F.lit("LOCAL_MISSING").alias("issue"))
 
