@@ -5,7 +5,9 @@ label among itself and its neighbours (a ``groupBy`` with ``min``, which
 aggregates partially, so a vertex with many edges is not one task's work).
 Rounds repeat until no label changes. Each round's labels are written with a
 reliable checkpoint, so lineage stays short and a lost executor only redoes
-one round.
+one round. Both label lookups are salted joins: the label of a giant
+component, or a vertex with very many edges, is a hot key that would
+otherwise land in one task.
 """
 
 from __future__ import annotations
@@ -14,11 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mdflow.catalog import shared_dir
+from mdflow.operators.relational import skew_join
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """(vertex, component) where component is the least vertex id linked to it by a chain."""
+                         max_rounds: int = 100, hot_rows: int = 1_000_000) -> DataFrame:
+    """(vertex, component) where component is the least vertex id linked to it by a chain.
+
+    Raises when labels still change after ``max_rounds`` rounds rather than
+    return components that are not final.
+    """
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull())
@@ -28,10 +35,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = labels.select(F.col("a").alias("v"), "label").checkpoint(eager=True)
     for _ in range(max_rounds):
         # Pointer jumping: each vertex looks at its neighbours' labels and at its label's label.
-        via_edges = und.join(labels, und["b"] == labels["v"]).select(
-            und["a"].alias("v"), labels["label"].alias("cand"))
-        via_label = labels.alias("x").join(labels.alias("y"), F.col("x.label") == F.col("y.v")).select(
-            F.col("x.v").alias("v"), F.col("y.label").alias("cand"))
+        lookup = labels.select(F.col("v").alias("_k"), F.col("label").alias("cand"))
+        via_edges = skew_join(und.select(F.col("a").alias("v"), F.col("b").alias("_k")), lookup,
+                              ["_k"], "inner", hot_rows).select("v", "cand")
+        via_label = skew_join(labels.select("v", F.col("label").alias("_k")), lookup,
+                              ["_k"], "inner", hot_rows).select("v", "cand")
         cands = via_edges.unionByName(via_label).unionByName(labels.select("v", F.col("label").alias("cand")))
         new = cands.groupBy("v").agg(F.min("cand").alias("label")).checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").filter(
@@ -39,4 +47,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))

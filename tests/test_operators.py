@@ -104,6 +104,36 @@ def test_connected_components_follow_chains(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
 
 
+def test_connected_components_with_salted_hub_match_union_find(spark):
+    # A hub vertex with many edges, a long chain, a self loop and NULL ends.
+    pairs = [(0, i) for i in range(1, 60)] + [(100 + i, 101 + i) for i in range(30)] + [(200, 200)]
+    pairs += [(None, 5), (7, None), (140, 130), (59, 61)]
+    edges = spark.createDataFrame(pairs, "s long, t long")
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        if a is not None and b is not None:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {v: find(v) for v in parent}
+    got = {r.vertex: r.component for r in connected_components(edges, "s", "t", hot_rows=5).collect()}
+    assert got == want
+
+
+def test_connected_components_refuses_unconverged_labels(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "s long, t long")
+    try:
+        connected_components(edges, "s", "t", max_rounds=1)
+    except RuntimeError:
+        return
+    raise AssertionError("expected a convergence error")
+
+
 def test_block_pairs_split_hot_blocks_exactly(spark):
     people = [(i, f"E{i:03d}", "SMITH" if i < 40 else f"N{i}", dt.date(1990, 1, 1), "F", None, None, None)
               for i in range(60)] + [(100, "E005", "SMITH", dt.date(1990, 1, 1), "F", None, None, None)]
