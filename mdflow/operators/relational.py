@@ -34,13 +34,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = 100_000) -> DataFrame:
-    """Keys holding at least ``min_rows`` rows, found by a partial aggregation.
-
-    The result has at most ``min(count(df) / min_rows, max_keys)`` rows, so it
-    is always safe to broadcast. Keys with a NULL part are never hot (they
-    match nothing).
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = 100_000,
+             expected_hits: int = 100, seed: int = 17) -> DataFrame:
+    """Keys holding about ``min_rows`` rows or more, found by a partial aggregation.
+
+    When ``min_rows`` is large the keys are counted on a Bernoulli sample of
+    ``expected_hits / min_rows`` of the rows, so a key at the threshold is
+    expected ``expected_hits`` times and is kept from half that; the sample
+    keeps the pre-aggregation from shuffling every distinct key of a
+    high-cardinality column. Salting a key that is not hot, or missing one
+    just under the threshold, changes only how work is spread, never the
+    join's result. The result has at most ``max_keys`` rows, so it is always
+    safe to broadcast. Keys with a NULL part are never hot (they match nothing).
     """
+    fraction = expected_hits / min_rows if min_rows > 0 else 1.0
+    if fraction < 1.0:
+        df, min_rows = df.sample(False, fraction, seed), max(1, expected_hits // 2)
     counts = df.groupBy(*keys).count()
     for k in keys:
         counts = counts.filter(F.col(k).isNotNull())

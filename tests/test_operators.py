@@ -31,6 +31,20 @@ def test_hot_keys_ignores_null_keys(spark):
     assert [r.k for r in rel.hot_keys(df, ["k"], 5).collect()] == ["a"]
 
 
+def test_sampled_hot_keys_find_a_large_key_and_the_join_stays_exact(spark):
+    # One key holds two thirds of 300,000 rows; every other key is unique.
+    left = spark.range(300_000).select(
+        F.when(F.col("id") % 3 != 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"),
+        F.col("id"))
+    assert [r.k for r in rel.hot_keys(left, ["k"], 20_000).collect()] == ["hot"]
+    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), ("absent", 4)], "k string, v long")
+    for how in ("inner", "left_anti"):
+        salted = rel.skew_join(left, right, ["k"], how, hot_rows=20_000, salts=8)
+        plain = left.join(right, ["k"], how)
+        assert salted.count() == plain.count()
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
 def test_keep_first_orders_with_nulls_last(spark):
     df = spark.createDataFrame([(1, None, 1), (1, "b", 1), (1, "a", 0), (2, None, 1)], "k long, v string, act int")
     got = rel.keep_first(df, ["k"], [F.col("act") != 1, F.col("v").isNull(), F.col("v")])

@@ -5,7 +5,7 @@ import os
 import tempfile
 from collections import Counter
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +42,7 @@ def test_delimited_export_then_scan_is_identity(spark, rows):
 
 @SLOW
 @given(st.lists(st.tuples(st.none() | anything, st.none() | anything), min_size=1, max_size=10))
+@example(rows=[(None, "\r"), ("a\r\nb", "x\ry"), ("", "\n")])
 def test_layout_export_round_trips_any_text(spark, rows):
     df = spark.createDataFrame(rows, "a string, b string")
     out = os.path.join(tempfile.mkdtemp(prefix="prop-"), "x")
