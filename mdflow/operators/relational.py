@@ -149,9 +149,9 @@ def either_key_join(facts: DataFrame, masters: DataFrame, key_a: tuple[str, str]
     by_b_only = by_b.filter(~F.coalesce(F.col(fa) == F.col(ma), F.lit(False)))
     a_keys = masters.select(F.col(ma).alias("_ka")).filter(F.col("_ka").isNotNull()).distinct()
     b_keys = masters.select(F.col(mb).alias("_kb")).filter(F.col("_kb").isNotNull()).distinct()
-    none = (facts.withColumn("_ka", F.col(fa)).withColumn("_kb", F.col(fb))
-            .join(a_keys, "_ka", "left_anti").join(b_keys, "_kb", "left_anti")
-            .drop("_ka", "_kb"))
+    none = skew_join(facts.withColumn("_ka", F.col(fa)), a_keys, ["_ka"], "left_anti", hot_rows)
+    none = skew_join(none.withColumn("_kb", F.col(fb)), b_keys, ["_kb"], "left_anti", hot_rows)
+    none = none.drop("_ka", "_kb")
     for f in masters.schema.fields:
         none = none.withColumn(f.name, F.lit(None).cast(f.dataType))
     cols = by_a.columns

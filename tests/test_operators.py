@@ -235,3 +235,21 @@ def test_master_variants(spark):
         f"{c} string" for c in P.CONTACT_COLUMNS))
     dim = P.dim_person(P.person_master_variant(stage, "split"), contacts).collect()
     assert {r.secondary_id for r in dim if r.ent_id == "E1"} == {"P2", None}
+
+
+def test_either_key_join_with_hot_keys_matches_brute_force(spark):
+    # Facts: a hot local id, a hot enterprise id, NULL keys, repeats, and rows matching on both keys.
+    facts = ([(f"f{i}", "L1", f"E{i % 4}") for i in range(40)] + [(f"g{i}", None, "E9") for i in range(30)]
+             + [("h1", "L2", "E2"), ("h1", "L2", "E2"), ("h2", None, None), ("h3", "L7", "E7"), ("h4", "L3", None)])
+    masters = [("L1", "E0"), ("L2", "E2"), ("L2", "E5"), (None, "E9"), ("L3", "E3"), ("L4", None)]
+    f = spark.createDataFrame(facts, "fid string, fl string, fe string")
+    m = spark.createDataFrame(masters, "ml string, me string")
+    got = Counter(tuple(r) for r in rel.either_key_join(f, m, ("fl", "ml"), ("fe", "me"), hot_rows=10)
+                  .select("fid", "fl", "fe", "ml", "me").collect())
+    want = Counter()
+    for fid, fl, fe in facts:
+        hits = [(ml, me) for ml, me in masters
+                if (fl is not None and fl == ml) or (fe is not None and fe == me)]
+        for ml, me in hits or [(None, None)]:
+            want[(fid, fl, fe, ml, me)] += 1
+    assert got == want
