@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mdflow.functions.text import blank_to_null
 from mdflow.operators.junk import junk_flags
 from mdflow.operators.projection import first_present
-from mdflow.operators.relational import keep_first, pivot_max, pivot_min, union_all
+from mdflow.operators.relational import keep_first, pivot_max, pivot_min, skew_join, union_all
 
 # Assigning authorities of the identifier systems kept in the master.
 SSN_AUTHORITY = 100
@@ -84,7 +84,7 @@ PROFILES = {"active": (1, 1), "inactive": (0, 0)}
 
 def stage_person(persons: DataFrame, identifiers: DataFrame, names: DataFrame, addresses: DataFrame,
                  codes: DataFrame, authorities: tuple[int, ...] = STAGE_AUTHORITIES,
-                 profile: str = "active") -> DataFrame:
+                 profile: str = "active", hot_rows: int = 1_000_000) -> DataFrame:
     """One row per active identifier of an active real entity, with its current attributes.
 
     Entities must have ``active_flag = 1`` and ``pseudo_person_flag = 0``;
@@ -100,10 +100,12 @@ def stage_person(persons: DataFrame, identifiers: DataFrame, names: DataFrame, a
     people = persons.filter((F.col("active_flag") == active) & (F.col("pseudo_person_flag") == 0))
     ids = identifiers.filter((F.col("active_flag") == active) & F.col("authority_id").isin(list(authorities)))
     entity = decode_sex_state(current_attributes(people, names, addresses, current), codes)
-    staged = ids.select("objid", "id_value", "id_type", "authority_id").join(
+    # One entity may own a large share of the identifier rows: salt it across tasks.
+    staged = skew_join(
+        ids.select("objid", "id_value", "id_type", "authority_id"),
         entity.select("objid", "ent_id", "last_name", "first_name", "middle_name", "sex",
                       "birth_date", "street", "other_designation", "city", "state", "zip"),
-        "objid", "inner")
+        ["objid"], "inner", hot_rows)
     return _blank_strings(staged.select(*STAGE_COLUMNS))
 
 

@@ -61,3 +61,14 @@ def test_filters_and_projection_reach_the_scan(spark, small):
     assert "ReadSchema: struct<load_dt:timestamp_ntz,mrn:string>" in p
     grouped = read_table(spark, small, "person_identifiers").groupBy("objid").agg(F.max("id_value"))
     assert "partial_max" in plan(grouped)
+
+
+def test_salted_stage_equals_unsalted_stage_on_odd_rows(spark, data_root):
+    from collections import Counter
+    from mdflow.jobs.person import ENTITY_TABLES
+    from mdflow.plans import person as P
+    tables = [read_table(spark, os.path.join(data_root, "odd"), t) for t in ENTITY_TABLES]
+    # hot_rows=2 salts nearly every entity; the default salts none at this size.
+    salted = P.stage_person(*tables, hot_rows=2)
+    plain = P.stage_person(*tables)
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
