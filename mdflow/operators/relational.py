@@ -59,7 +59,7 @@ def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = 100_
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
-              hot_rows: int = 1_000_000, salts: int = 32) -> DataFrame:
+              hot_rows: int = 1_000_000, salts: int = 32, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``keys`` that splits hot left-side keys across ``salts`` tasks.
 
     Left rows of a hot key get a deterministic salt from a hash of the row (so
@@ -67,9 +67,13 @@ def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
     per salt. Every left row still meets every matching right row exactly
     once, so inner, left, semi and anti joins keep their exact results.
     The salt hashes every column of ``left``, so project it to the columns
-    the result needs before calling, or the scan reads them all.
+    the result needs before calling, or the scan reads them all. ``hot`` may
+    pass a key list (from :func:`hot_keys`) shared by several joins on the
+    same input; any list keeps the result exact.
     """
-    hot = F.broadcast(hot_keys(left, keys, hot_rows).withColumn("_hot", F.lit(True)))
+    if hot is None:
+        hot = hot_keys(left, keys, hot_rows)
+    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     salt_expr = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
     lft = (left.join(hot, keys, "left")
            .withColumn("_salt", F.when(F.col("_hot"), salt_expr).otherwise(F.lit(0)).cast("long"))
@@ -140,17 +144,20 @@ def either_key_join(facts: DataFrame, masters: DataFrame, key_a: tuple[str, str]
     """
     fa, ma = key_a
     fb, mb = key_b
+    # One hot-key list per fact key column, shared by the match and the anti join on it.
+    hot_a = hot_keys(facts.select(F.col(fa).alias("_ka")), ["_ka"], hot_rows)
+    hot_b = hot_keys(facts.select(F.col(fb).alias("_kb")), ["_kb"], hot_rows)
     by_a = skew_join(facts.withColumn("_ka", F.col(fa)),
                      masters.withColumn("_ka", F.col(ma)).filter(F.col("_ka").isNotNull()),
-                     ["_ka"], "inner", hot_rows).drop("_ka")
+                     ["_ka"], "inner", hot_rows, hot=hot_a).drop("_ka")
     by_b = skew_join(facts.withColumn("_kb", F.col(fb)),
                      masters.withColumn("_kb", F.col(mb)).filter(F.col("_kb").isNotNull()),
-                     ["_kb"], "inner", hot_rows).drop("_kb")
+                     ["_kb"], "inner", hot_rows, hot=hot_b).drop("_kb")
     by_b_only = by_b.filter(~F.coalesce(F.col(fa) == F.col(ma), F.lit(False)))
     a_keys = masters.select(F.col(ma).alias("_ka")).filter(F.col("_ka").isNotNull()).distinct()
     b_keys = masters.select(F.col(mb).alias("_kb")).filter(F.col("_kb").isNotNull()).distinct()
-    none = skew_join(facts.withColumn("_ka", F.col(fa)), a_keys, ["_ka"], "left_anti", hot_rows)
-    none = skew_join(none.withColumn("_kb", F.col(fb)), b_keys, ["_kb"], "left_anti", hot_rows)
+    none = skew_join(facts.withColumn("_ka", F.col(fa)), a_keys, ["_ka"], "left_anti", hot_rows, hot=hot_a)
+    none = skew_join(none.withColumn("_kb", F.col(fb)), b_keys, ["_kb"], "left_anti", hot_rows, hot=hot_b)
     none = none.drop("_ka", "_kb")
     for f in masters.schema.fields:
         none = none.withColumn(f.name, F.lit(None).cast(f.dataType))
