@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mdflow.llm.mixture import capped_targets, mix_sources
 from mdflow.llm.packing import pack_pieces, token_pieces
+from mdflow.llm.personal_data import KINDS, personal_data, span_list
 from mdflow.llm.simhash import near_duplicates
 from mdflow.llm.tables import corpus_table, saved
 from mdflow.llm.tokens import tokenizer_path
+from mdflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from mdflow.llm.url_rules import judge_urls
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,6 +46,25 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def held_out() -> Column:
+    """True for the fifth of all documents whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
+    """Model learned from the labelled documents that are not held out."""
+    labels = corpus_table(spark, tables_dir, "labels").select("doc_id", "toxic").filter(~held_out()).dropna()
+    texts = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return train_toxicity(texts.join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, with a mark on those whose labels the model has not seen."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return score_toxicity(docs, toxicity_model(spark, tables_dir)).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of sequences of 2048 tokens."""
     docs = corpus_table(spark, tables_dir, "documents")
@@ -55,6 +76,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(corpus_table(spark, tables_dir, "documents"))
 
 
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds mail or network addresses, card and phone numbers; counts are of strict matches."""
+    found = personal_data(corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    strict = F.filter("spans", lambda s: s["strict"])
+    numbers = F.transform(strict, lambda s: s["number"])
+    counts = [(F.size(numbers) - F.size(F.array_remove(numbers, n))).cast("long").alias(f"n_{k}") for n, k in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(span_list(strict), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the url rules for each web page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
