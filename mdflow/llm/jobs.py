@@ -13,8 +13,8 @@ from mdflow.llm.tables import corpus_table, saved
 from mdflow.llm.tokens import tokenizer_path
 from mdflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from mdflow.llm.url_rules import judge_urls
+from mdflow.llm.winnowing import WORD, compare_with_edits
 
-WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (3, 1, 2)
 #: (host, path, verdict): whole domains, and parts of sites by the start of their path.
 URL_RULES = [
@@ -85,6 +85,11 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(span_list(strict), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
 
 
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winnowing fingerprint of each document, and how well it survives an edit of a quarter of the text."""
+    return compare_with_edits(corpus_table(spark, tables_dir, "documents"))
+
+
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the url rules for each web page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
