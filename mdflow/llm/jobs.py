@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mdflow.llm.cover_tree import near_vectors
 from mdflow.llm.mixture import capped_targets, mix_sources
 from mdflow.llm.packing import pack_pieces, token_pieces
 from mdflow.llm.personal_data import KINDS, personal_data, span_list
@@ -90,6 +91,11 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_with_edits(corpus_table(spark, tables_dir, "documents"))
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of embeddings of one label with a cosine of 0.98 or more."""
+    return near_vectors(corpus_table(spark, tables_dir, "embeddings"))
+
+
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the url rules for each web page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

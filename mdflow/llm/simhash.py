@@ -30,9 +30,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mdflow.llm.links import unite
+from mdflow.llm.links import component_ids, ranges, unite
 from mdflow.llm.tables import saved
-from mdflow.operators.graph import connected_components
 
 #: Blocks in which partners agree; more make smaller groups and more copies of each fingerprint.
 EQUAL_BLOCKS = 2
@@ -92,12 +91,6 @@ def gray_rank(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """start, start + 1, ... for each start, ``count`` numbers long."""
-    ends = np.cumsum(counts)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
-
-
 class GrayIndex:
     """Hierarchical index over fingerprints sorted by group and Gray rank.
 
@@ -132,8 +125,8 @@ class GrayIndex:
             near = np.bitwise_count((bits[i] ^ bits[j]) & masks[i] & masks[j]) <= distance
             i, j = i[near], j[near]
             if level:
-                j, i = np.repeat(j, counts[i]), _ranges(starts[i], counts[i])
-                i, j = np.repeat(i, counts[j]), _ranges(starts[j], counts[j])
+                j, i = np.repeat(j, counts[i]), ranges(starts[i], counts[i])
+                i, j = np.repeat(i, counts[j]), ranges(starts[j], counts[j])
                 stack.append((level - 1, i[i <= j], j[i <= j]))
             elif (i < j).any():
                 yield i[i < j], j[i < j]
@@ -182,11 +175,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     document, but never names a component with other keys in it.
     """
     marked = saved(simhash_fingerprints(docs.select(key, text), text, words, seed), "simhash-fingerprints")
-    marks = saved(marked.groupBy("_fingerprint").agg(F.min(key).alias("_least")), "simhash-distinct")
-    groups = connected_components(link_fingerprints(marks, distance))
-    named = marks.join(groups, F.col("vertex") == F.col("_fingerprint"), "left").withColumn(
-        "component", F.coalesce("component", "_fingerprint")).select("_fingerprint", "_least", "component")
-    least = named.groupBy("component").agg(F.min("_least").alias("component_id"))
-    named = saved(named.join(least, "component").select("_fingerprint", "component_id"), "simhash-components")
-    return marked.join(named, "_fingerprint").select(
+    marks = saved(marked.groupBy("_fingerprint").agg(F.min(key).alias("least")), "simhash-distinct")
+    named = component_ids(marks.withColumnRenamed("_fingerprint", "vertex"), link_fingerprints(marks, distance))
+    return marked.join(named, F.col("_fingerprint") == F.col("vertex")).select(
         key, F.lower(F.lpad(F.hex("_fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
