@@ -9,6 +9,7 @@ from mdflow.llm.cover_tree import near_vectors
 from mdflow.llm.mixture import capped_targets, mix_sources
 from mdflow.llm.packing import pack_pieces, token_pieces
 from mdflow.llm.personal_data import KINDS, personal_data, span_list
+from mdflow.llm.repeated_strings import cut_repeated_strings
 from mdflow.llm.simhash import near_duplicates
 from mdflow.llm.tables import corpus_table, saved
 from mdflow.llm.tokens import tokenizer_path
@@ -96,6 +97,11 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_vectors(corpus_table(spark, tables_dir, "embeddings"))
 
 
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur more than once."""
+    return cut_repeated_strings(corpus_table(spark, tables_dir, "documents"))
+
+
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the url rules for each web page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
