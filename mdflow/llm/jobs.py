@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mdflow.llm.cover_tree import near_vectors
 from mdflow.llm.mixture import capped_targets, mix_sources
 from mdflow.llm.packing import pack_pieces, token_pieces
+from mdflow.llm.passages import repeated_passages
 from mdflow.llm.personal_data import KINDS, personal_data, span_list
 from mdflow.llm.repeated_strings import cut_repeated_strings
 from mdflow.llm.simhash import near_duplicates
@@ -102,6 +103,11 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut_repeated_strings(corpus_table(spark, tables_dir, "documents"))
 
 
+def near_duplicate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that also occur, nearly or exactly, in another document."""
+    return repeated_passages(corpus_table(spark, tables_dir, "documents"))
+
+
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the url rules for each web page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

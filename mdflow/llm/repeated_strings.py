@@ -31,14 +31,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mdflow.llm.tables import saved
+from mdflow.llm.shards import FACTOR, bucket_borders, deal_texts, kept_texts
 
 #: A difference cover of 0 to 306: every number is the difference, modulo 307, of two of its 18 members.
 PERIOD = 307
 COVER = (0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237, 262)
 SHARD_BYTES = 4 << 20
 _STEP = 1 << 20
-_FACTOR = 6364136223846793005
 
 
 @lru_cache(1)
@@ -46,7 +45,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random number for each byte, the powers of the factor, and those of its inverse."""
     powers = lambda x: np.cumprod(np.append(np.uint64(1), np.full(_STEP + 4096, x, np.uint64)))
     of_byte = np.random.default_rng(42).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
-    return of_byte, powers(_FACTOR), powers(pow(_FACTOR, -1, 1 << 64))
+    return of_byte, powers(FACTOR), powers(pow(FACTOR, -1, 1 << 64))
 
 
 def string_names(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -61,7 +60,7 @@ def string_names(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
             places = at[first:last] - low
             names[first:last] = (sums[places + length] - sums[places]) * inverse[places]
     names ^= names >> np.uint64(32)
-    return names * np.uint64(_FACTOR)
+    return names * np.uint64(FACTOR)
 
 
 def _again(names: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
@@ -82,8 +81,7 @@ class Shard:
     def __init__(self, texts: pd.DataFrame, notes: pd.DataFrame, length: int):
         known = {kind: np.frombuffer(b"".join(part), np.uint64) for kind, part in notes.groupby("kind")["names"]}
         self.known, self.length = known, length
-        skipped = known.get(0, np.empty(0, np.uint64)).view(">i8")
-        texts = texts[~texts["row"].isin(skipped)].drop_duplicates("row")
+        texts = kept_texts(texts, known.get(0, np.empty(0, np.uint64)).tobytes())
         self.rows = texts["row"].to_numpy()
         self.sizes = texts["content"].map(len).to_numpy(np.int64)
         self.data = np.frombuffer(b"".join(texts["content"]), np.uint8)
@@ -129,8 +127,7 @@ def _repeated(texts: DataFrame, notes: DataFrame, kind: int, shards: int, length
     def told(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         shard = Shard(left, right, length)
         names = np.unique((shard.sampled() if kind == 1 else shard.candidates())[1])
-        borders = np.array([(b << 64) // shards for b in range(1, shards)], np.uint64)
-        parts = np.split(names, np.searchsorted(names, borders))
+        parts = np.split(names, np.searchsorted(names, bucket_borders(shards)))
         return pd.DataFrame([(b, left["shard"].iloc[0], p.tobytes()) for b, p in enumerate(parts) if len(p)],
                             columns=["bucket", "shard", "names"])
 
@@ -152,27 +149,15 @@ def cut_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text
     Texts are UTF-8 bytes, a null one is empty. ``length`` is over 320 and at most 4096. Each
     repeated row counts as a text, so its strings are removed.
     """
-    content = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = docs.select(F.col(key).alias("key"), content.alias("content")).withColumn("n_bytes", F.octet_length("content").cast("long")).withColumn(
-        "digest", F.sha2("content", 256)).withColumn("row", F.xxhash64("key", "digest"))
-    small = saved(rows.select("key", "n_bytes", "digest", "row"), "string-rows")
-    total = small.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    shards = max(1, -(-total // shard_bytes))
-    shard = F.pmod(F.col("row"), F.lit(shards)).cast("int").alias("shard")
-    long_ones = F.col("n_bytes") >= length
-    copies = saved(small.filter(long_ones).groupBy("digest").agg(F.count("*").alias("copies"), F.min("row").alias("first")), "string-copies")
-    counted = small.join(copies, "digest", "left")
+    dealt = deal_texts(docs, key, text, length, shard_bytes)
     # Of exact copies, only one text is read any further.
-    skipped = counted.filter("copies > 1 AND row != first").groupBy(shard).agg(
-        F.unhex(F.array_join(F.collect_set(F.lpad(F.hex("row"), 16, "0")), "")).alias("names"))
-    notes = skipped.select("shard", F.lit(0).alias("kind"), "names")
-    texts = rows.filter(long_ones).select(shard, "row", "content")
+    notes = dealt.skipped.select("shard", F.lit(0).alias("kind"), "names")
     for kind in (1, 2):
-        notes = notes.unionByName(_repeated(texts, notes, kind, shards, length))
-    cut = texts.groupBy("shard").cogroup(notes.groupBy("shard")).applyInPandas(
+        notes = notes.unionByName(_repeated(dealt.texts, notes, kind, dealt.shards, length))
+    cut = dealt.texts.groupBy("shard").cogroup(notes.groupBy("shard")).applyInPandas(
         lambda left, right: Shard(left, right, length).cut(), "row long, n_removed long, n_spans long, kept_sha256 string")
     whole = F.col("copies") > 1  # every string of a text with copies occurs again
-    out = counted.join(cut.withColumnRenamed("row", "cut_row"), F.when(F.col("copies") == 1, F.col("row")) == F.col("cut_row"), "left")
+    out = dealt.rows.join(cut.withColumnRenamed("row", "cut_row"), F.when(F.col("copies") == 1, F.col("row")) == F.col("cut_row"), "left")
     return out.select(
         F.col("key").alias(key), "n_bytes",
         F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
