@@ -35,9 +35,9 @@ def source_targets(sized: DataFrame, share: float = 1.5, cap: float = 2.0) -> Da
     return capped_targets(weighed, "source_size", "weight", share, cap).drop("weight")
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size): number of words of each text, 0 for a null one."""
-    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+def word_counts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """(key, source, size): number of words of each text, 0 for a null one."""
+    return docs.select(key, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,14 +176,14 @@ def train_span_model(counts: list[tuple[int, str, str, int]]) -> SpanModel:
     return SpanModel(prior, {k: math.log(s[1] / s[0]) - prior[k[0]] for k, s in seen.items()})
 
 
-def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without its text, with ``spans``: array<struct<start, number, end, strict>>.
+def personal_data(docs: DataFrame, text: str = "text", with_text: bool = False) -> DataFrame:
+    """``docs``, without its text unless asked for, with ``spans``: array<struct<start, number, end, strict>>.
 
     ``number`` is the kind's place in KINDS; spans are ordered by start, then
     kind. A null text has none. A loose span is kept if the classifier finds it
     likely and no strict span overlaps it. A column named ``spans`` is replaced.
     """
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "spans")]
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != "spans" and (c != text or with_text)]
     found = saved(docs.select(*rest, _spans(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("spans")), "personal-data")
     looks = found.select(F.explode("spans").alias("s")).groupBy("s.number", "s.votes", "s.looks").count()
     counts = [tuple(r) for r in looks.orderBy("number", "votes", "looks").collect()]
