@@ -14,7 +14,7 @@ from mdflow.llm.repeated_strings import cut_repeated_strings
 from mdflow.llm.simhash import near_duplicates
 from mdflow.llm.tables import corpus_table, saved
 from mdflow.llm.tokens import tokenizer_path
-from mdflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from mdflow.llm.toxicity import ToxicityModel, draw_labels, score_toxicity, train_toxicity
 from mdflow.llm.url_rules import judge_urls
 from mdflow.llm.winnowing import WORD, compare_with_edits
 
@@ -56,9 +56,9 @@ def held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """Model learned from the labelled documents that are not held out."""
-    labels = corpus_table(spark, tables_dir, "labels").select("doc_id", "toxic").filter(~held_out()).dropna()
+    labels = draw_labels(corpus_table(spark, tables_dir, "labels").filter(~held_out()))
     texts = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return train_toxicity(texts.join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id"))
+    return train_toxicity(texts.join(F.broadcast(labels), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

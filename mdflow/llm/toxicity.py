@@ -39,6 +39,8 @@ GROUP_NAMES = (
 )
 SWAPS = {name: row[(i + 1) % len(row)] for row in GROUP_NAMES for i, name in enumerate(row)}
 STARTS = (4, 5, 6)
+#: Labelled texts that a model is fitted on.
+MAX_TEXTS = 20_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -90,7 +92,18 @@ def fit_logistic(rows: list[np.ndarray], labels: np.ndarray, twins: list[tuple[i
     return w[:-1], float(w[-1])
 
 
-def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", max_texts: int = 20_000,
+def draw_labels(labels: DataFrame, key: str = "doc_id", label: str = "toxic", max_texts: int = MAX_TEXTS, seed: int = 42) -> DataFrame:
+    """(key, label) of about ``max_texts`` labelled keys, drawn by a hash: few enough to send to every executor.
+
+    Of different labels for one key, the greatest counts; null keys and labels are left out.
+    """
+    labels = labels.select(key, label).dropna().groupBy(key).agg(F.max(label).alias(label))
+    share = max_texts / max(1, labels.count())
+    draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1_000_000))
+    return labels.filter(draw < int(min(1, share) * 1_000_000))
+
+
+def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", max_texts: int = MAX_TEXTS,
                    max_features: int = 5_000, fairness: float = 1.0, ridge: float = 1e-5, seed: int = 42) -> ToxicityModel:
     """Model fitted on about ``max_texts`` of the labelled texts, drawn by a hash; rows with a null label are left out.
 
