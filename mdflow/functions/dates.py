@@ -28,20 +28,20 @@ OUTPUT_MASKS = {
     "mm-dd-yyyy hh24:mi:ss": "MM-dd-yyyy HH:mm:ss",
 }
 
-# Date-only masks, parsed with one- or two-digit month and day fields.
+# Date-only masks, with one- or two-digit month and day fields: Spark's pattern and the shape of the text.
 _DATE_PARSE = {
-    "mm-dd-yyyy": "M-d-yyyy",
-    "mm/dd/yyyy": "M/d/yyyy",
-    "yyyy-mm-dd": "yyyy-M-d",
-    "yyyymmdd": "yyyyMMdd",
+    "mm-dd-yyyy": ("M-d-yyyy", r"^\d{1,2}-\d{1,2}-\d{4}\z"),
+    "mm/dd/yyyy": ("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}\z"),
+    "yyyy-mm-dd": ("yyyy-M-d", r"^\d{4}-\d{1,2}-\d{1,2}\z"),
+    "yyyymmdd": ("yyyyMMdd", r"^\d{8}\z"),
 }
 
 # Masks with a time of day: a strict shape and the positions of
 # year, month, day, hour, minute and second among the regex groups.
 _TS_PARSE = {
-    "mm-dd-yyyy hh24:mi:ss": (r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$", (3, 1, 2, 4, 5, 6)),
-    "yyyymmddhh24mi": (r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})$", (1, 2, 3, 4, 5, None)),
-    "yyyymmddhh24miss": (r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$", (1, 2, 3, 4, 5, 6)),
+    "mm-dd-yyyy hh24:mi:ss": (r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})\z", (3, 1, 2, 4, 5, 6)),
+    "yyyymmddhh24mi": (r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})\z", (1, 2, 3, 4, 5, None)),
+    "yyyymmddhh24miss": (r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\z", (1, 2, 3, 4, 5, 6)),
 }
 
 
@@ -62,7 +62,9 @@ def parse_date(s: ColumnOrName, mask: str = "mm/dd/yyyy") -> Column:
     key = mask.lower()
     if key not in _DATE_PARSE:
         raise ValueError(f"unsupported date mask {mask!r}")
-    return F.try_to_date(blank_to_null(s), _DATE_PARSE[key])
+    pattern, shape = _DATE_PARSE[key]
+    text = blank_to_null(s)
+    return F.when(text.rlike(shape), F.try_to_date(text, pattern))
 
 
 def parse_timestamp(s: ColumnOrName, mask: str = "mm-dd-yyyy hh24:mi:ss") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,12 +72,26 @@ def _land(spark: SparkSession, parsed: DataFrame, run: str) -> DataFrame:
     return flat.loaded(stored)
 
 
+def exact_sum(a: str, b: str) -> Column:
+    """Sum of two decimal(38,10) columns with all ten fraction digits; NULL if it does not fit.
+
+    Spark gives a sum of two such columns only nine. Numbers with up to 27 whole
+    digits are added as decimal(37,10), whose sum has ten; larger ones as whole
+    numbers of ten-billionths.
+    """
+    narrow = [F.col(c).try_cast("decimal(37,10)") for c in (a, b)]
+    units = [F.replace(F.col(c).cast("decimal(38,10)").cast("string"), F.lit("."), F.lit("")).cast("decimal(38,0)") for c in (a, b)]
+    total = F.try_add(*units).cast("string")
+    digits = F.lpad(F.replace(total, F.lit("-"), F.lit("")), 39, "0")
+    text = F.concat(F.when(total.startswith("-"), "-").otherwise(""), F.left(digits, F.lit(29)), F.lit("."), F.right(digits, F.lit(10)))
+    return F.coalesce((narrow[0] + narrow[1]).cast("decimal(38,10)"), text.try_cast("decimal(38,10)"))
+
+
 def scan_calc_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed calc rows with ``calc = c1 + c2``; unloadable lines go to the bad-record output."""
     run = out_dir or work_path(spark, "scan_calc_files")
     rows = _land(spark, parse_calc(spark, tables_dir), run)
-    calc = F.try_add(F.col("c1"), F.col("c2")).cast(T.DecimalType(38, 10))
-    return rows.select("file_id", "rec_num", "c1", "c2", "c3", calc.alias("calc"))
+    return rows.select("file_id", "rec_num", "c1", "c2", "c3", exact_sum("c1", "c2").alias("calc"))
 
 
 def scan_quoted(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -276,8 +290,8 @@ def export_compressed(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def balanced_buckets(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Landed files split in file_id order into ``n`` contiguous buckets of near-equal bytes."""
-    files = _files(spark, tables_dir).select("file_id", "content")
-    return balance(files, "file_id", F.length("content"), n).select("file_id", "weight", "bucket")
+    sizes = _files(spark, tables_dir).select("file_id", F.length("content").alias("size"))
+    return balance(sizes, "file_id", F.col("size"), n).select("file_id", "weight", "bucket")
 
 
 def bucket_bounds(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:

@@ -83,14 +83,20 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str, start: int = 1)
     return number_rows(changes, ["chg_date"], start)
 
 
+def _match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person dimension's matching columns with row ids; only these are stored."""
+    fields = dict.fromkeys(["ent_id", *(p for parts in M.TIERS for p in parts), *M.SCORE_WEIGHTS])
+    return M.with_row_ids(_dim(spark, tables_dir).select(*fields))
+
+
 def duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person records sharing a tier's match key, each in its lowest tier."""
-    return M.duplicate_candidates(M.with_row_ids(_dim(spark, tables_dir)))
+    return M.duplicate_candidates(_match_rows(spark, tables_dir))
 
 
 def duplicate_scores(spark: SparkSession, tables_dir: str, block_rows: int = 5000) -> DataFrame:
     """Weighted agreement score of every pair of people sharing a tier key."""
-    return M.duplicate_scores(M.with_row_ids(_dim(spark, tables_dir)), block_rows=block_rows)
+    return M.duplicate_scores(_match_rows(spark, tables_dir), block_rows=block_rows)
 
 
 def cluster_verified_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

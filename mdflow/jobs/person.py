@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdflow.catalog import read_table, read_tables, work_path
+from mdflow.catalog import read_table, read_tables, shared_dir, work_path
 from mdflow.functions.dates import format_value
 from mdflow.operators.junk import junk_flags
 from mdflow.operators.projection import filter_optional_params
@@ -20,7 +20,7 @@ from mdflow.operators.relational import keep_first
 from mdflow.plans import person as P
 from mdflow.sinks.tables import load_full_refresh as refresh_table
 from mdflow.sinks.tables import read_current, write_version
-from mdflow.sinks.text import delimited_lines, export_lines, numbered_lines
+from mdflow.sinks.text import delimited_lines, export_lines
 
 ENTITY_TABLES = ("persons", "person_identifiers", "person_names", "person_addresses", "code_values")
 
@@ -73,10 +73,6 @@ def junk_person_filter(spark: SparkSession, tables_dir: str, rules: str = "exact
                          "legacy_id_2", "secondary_id", junk_flags(rules)["kept"].alias("kept"))
 
 
-def junk_person_filter_substring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return junk_person_filter(spark, tables_dir, "substring")
-
-
 def person_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flagship run: stage, master and dimension tables, a pipe-delimited extract and its count.
 
@@ -106,11 +102,6 @@ def person_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return written.select(F.col("value").alias("line"))
 
 
-def person_extract_ordered(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Lines of a written extract with their position in the file."""
-    return numbered_lines(spark, extract_dir)
-
-
 def id_crosswalk_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Id mappings from the enterprise id to every other id system, and missing target ids."""
     return P.id_crosswalk(_dim(spark, tables_dir))
@@ -123,6 +114,7 @@ def known_nonduplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_control_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record counts of the master-data run's extracts."""
+    shared_dir(spark)
     dim = _dim(spark, tables_dir).checkpoint(eager=True)
     cross = P.id_crosswalk(dim).checkpoint(eager=True)
     return P.control_counts({

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdflow.catalog import REGISTRY_FIELDS, SCHEMAS, read_table, work_path
+from mdflow.catalog import REGISTRY_FIELDS, SCHEMAS, read_table, shared_dir, work_path
 from mdflow.functions.dates import dated_name, format_value
 from mdflow.functions.ids import decrypt_deterministic, encrypt_deterministic, stable_id
 from mdflow.functions.text import token
@@ -85,9 +86,11 @@ def conform_encounters(spark: SparkSession, tables_dir: str, loaded_by: str = "m
 def _ensure_history(spark: SparkSession, tables_dir: str, history_dir: str) -> DataFrame:
     """The snapshot history table, first copied from the registry snapshots when it does not exist yet."""
     from mdflow.sinks import fs
-    if not fs.exists(spark, history_dir):
+    copied = history_dir.rstrip("/") + ".copied"
+    if not fs.exists(spark, copied):  # a copy that broke off is done again, load by load
         snaps = _snapshots(spark, tables_dir)
-        snaps.write.partitionBy("load_dt").parquet(history_dir)
+        snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_dt").parquet(history_dir)
+        fs.write_text(spark, copied, "")
     return read_history(spark, history_dir, SNAPSHOT_SCHEMA)
 
 
@@ -110,6 +113,7 @@ def load_append_snapshot(spark: SparkSession, tables_dir: str, load_dt: dt.datet
     source = next((t for t in loads if t != stamp), None)
     if source is not None and stamp <= source:
         raise ValueError("load_dt must be later than every existing load")
+    shared_dir(spark)
     latest = R.load_rows(current, source).checkpoint(eager=True)
     append_load(spark, latest, history, stamp)
     return read_history(spark, history, SNAPSHOT_SCHEMA)
@@ -143,7 +147,7 @@ def delta_feed(spark: SparkSession, tables_dir: str, load_dt: dt.datetime | None
     change_dir = os.path.join(run, f"changes_{tag}")
     changes.write.mode("overwrite").parquet(change_dir)
     stored_changes = spark.read.schema(changes.schema).parquet(change_dir)
-    stored_changes.select(delimited_lines(stored_changes, "|", "strip").alias("value")).write.mode(
+    stored_changes.select(delimited_lines(stored_changes, "|").alias("value")).write.mode(
         "overwrite").text(os.path.join(run, f"change_file_{tag}"))
     return stored_changes
 
@@ -230,15 +234,16 @@ DEFAULT_FEEDS = [
     (5, "SRC5", "src5_enc_YYYYMMDD.txt", "\t", True, True, dt.date(2024, 12, 30), None, True),
 ]
 FEED_STATUS_SCHEMA = ("outbound_file_id long, generated_filename string, recs_in_file long, status string, "
-                      "start_transfer_tm timestamp_ntz, end_transfer_tm timestamp_ntz")
+                      "start_transfer_tm timestamp_ntz, end_transfer_tm timestamp_ntz, cause string")
 
 
 def vendor_feeds(spark: SparkSession, tables_dir: str, feeds: list[tuple] | None = None,
                  out_dir: str | None = None) -> DataFrame:
     """Write each active, ready feed's dated extract and record its name, count and status.
 
-    The count is of the lines actually written. A failing feed is marked
-    FAILED and the others still run; feeds not active or not ready give no
+    The count is of the lines actually written. A feed whose file cannot be
+    written, for one because a value holds its separator, is marked FAILED with
+    the cause, and the others still run; feeds not active or not ready give no
     row and keep their state.
     """
     feeds = DEFAULT_FEEDS if feeds is None else feeds
@@ -253,14 +258,15 @@ def vendor_feeds(spark: SparkSession, tables_dir: str, feeds: list[tuple] | None
         start = dt.datetime.now()
         try:
             rows = facts.filter(F.col("source_system_cd") == source)
-            line = delimited_lines(rows, sep, "strip", date_mask="mm-dd-yyyy hh24:mi:ss",
+            line = delimited_lines(rows, sep, date_mask="mm-dd-yyyy hh24:mi:ss",
                                    ts_mask="mm-dd-yyyy hh24:mi:ss")
             write_lines(spark, rows.select(line.alias("value")), target, compression="gzip" if compress else None)
             count = spark.read.text(target).count()
             state = "COMPLETED"
-        except Exception:
-            count, state = 0, "FAILED"
-        status.append((fid, name, count, state, start, dt.datetime.now()))
+            cause = None
+        except PySparkException as error:
+            count, state, cause = 0, "FAILED", str(error)[:1000]
+        status.append((fid, name, count, state, start, dt.datetime.now(), cause))
     result = spark.createDataFrame(status, FEED_STATUS_SCHEMA)
     write_version(spark, result, os.path.join(run, "_feed_status"))
     return result.select("outbound_file_id", "generated_filename", "recs_in_file", "status")

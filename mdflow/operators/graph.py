@@ -20,11 +20,10 @@ from mdflow.operators.relational import skew_join
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100, hot_rows: int = 1_000_000) -> DataFrame:
+                         hot_rows: int = 1_000_000) -> DataFrame:
     """(vertex, component) where component is the least vertex id linked to it by a chain.
 
-    Raises when labels still change after ``max_rounds`` rounds rather than
-    return components that are not final.
+    Labels only ever get smaller, so the rounds end.
     """
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
@@ -33,7 +32,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     und = und.checkpoint(eager=True)
     labels = und.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
     labels = labels.select(F.col("a").alias("v"), "label").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         # Pointer jumping: each vertex looks at its neighbours' labels and at its label's label.
         lookup = labels.select(F.col("v").alias("_k"), F.col("label").alias("cand"))
         via_edges = skew_join(und.select(F.col("a").alias("v"), F.col("b").alias("_k")), lookup,
@@ -47,6 +46,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))

@@ -2,8 +2,7 @@
 
 Design rules that hold throughout:
 
-* A side is broadcast only after its row count is checked against a bound;
-  otherwise the join is left to Spark (sort-merge, or adaptive re-planning).
+* Which side of a join is broadcast is left to Spark, which knows the sizes.
 * A key that may hold a large share of the rows (a placeholder id, one busy
   person) is never left to one task: hot keys are found with a cheap
   pre-aggregation and salted (:func:`skew_join`), and "first row per key" is a
@@ -17,24 +16,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mdflow.catalog import shared_dir
 
-DEFAULT_BROADCAST_ROWS = 200_000
 
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be within ``max_rows``."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = 100_000,
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int,
              expected_hits: int = 100, seed: int = 17) -> DataFrame:
     """Keys holding about ``min_rows`` rows or more, found by a partial aggregation.
 
@@ -44,8 +30,8 @@ def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = 100_
     keeps the pre-aggregation from shuffling every distinct key of a
     high-cardinality column. Salting a key that is not hot, or missing one
     just under the threshold, changes only how work is spread, never the
-    join's result. The result has at most ``max_keys`` rows, so it is always
-    safe to broadcast. Keys with a NULL part are never hot (they match nothing).
+    join's result. There are at most as many hot keys as ``min_rows`` goes into
+    the rows. Keys with a NULL part are never hot (they match nothing).
     """
     fraction = expected_hits / min_rows if min_rows > 0 else 1.0
     if fraction < 1.0:
@@ -53,9 +39,7 @@ def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = 100_
     counts = df.groupBy(*keys).count()
     for k in keys:
         counts = counts.filter(F.col(k).isNotNull())
-    # Keeping only the largest max_keys keys bounds the table without an extra job;
-    # a key left out is joined unsalted, which is still exact.
-    return counts.filter(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(max_keys).select(*keys)
+    return counts.filter(F.col("count") >= min_rows).select(*keys)
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
@@ -73,7 +57,7 @@ def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
     """
     if hot is None:
         hot = hot_keys(left, keys, hot_rows)
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    hot = hot.withColumn("_hot", F.lit(True))
     salt_expr = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
     lft = (left.join(hot, keys, "left")
            .withColumn("_salt", F.when(F.col("_hot"), salt_expr).otherwise(F.lit(0)).cast("long"))
@@ -125,13 +109,6 @@ def union_all(dfs: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def anti_orphans(facts: DataFrame, master_keys: DataFrame, fact_key: Column, master_key: str) -> DataFrame:
-    """Facts whose key matches no non-NULL master key; a NULL fact key is an orphan."""
-    keys = master_keys.select(F.col(master_key).alias("_mk")).filter(F.col("_mk").isNotNull()).distinct()
-    tagged = facts.withColumn("_fk", fact_key)
-    return tagged.join(keys, tagged["_fk"] == keys["_mk"], "left_anti").drop("_fk")
-
-
 def either_key_join(facts: DataFrame, masters: DataFrame, key_a: tuple[str, str],
                     key_b: tuple[str, str], hot_rows: int = 1_000_000) -> DataFrame:
     """Left join on ``fact.a = master.a OR fact.b = master.b`` without a nested loop.
@@ -244,11 +221,3 @@ def assign_surrogate_keys(df: DataFrame, order: list[str], start: int, key: str
     """Unique increasing keys start, start+1, ... in ``order`` (ties in any order)."""
     ranked = with_running_totals(df, order)
     return ranked.select((F.lit(start) + F.col("_index")).cast("long").alias(key), *df.columns)
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def field_type(df: DataFrame, name: str) -> T.DataType:
-    return df.schema[name].dataType

@@ -3,9 +3,9 @@
 A logoff closes the logon rows of its (session, database user, OS user) key
 that have the latest logon time not after the logoff; several logons tied at
 that time all close, a later logoff overwrites an earlier one, and a logoff
-with no earlier logon does nothing. This is an as-of join, expressed as a
-running ``max`` over a range frame per key plus a ``groupBy``; keys include the
-session id, so no single key dominates.
+with no earlier logon does nothing. This is an as-of join, expressed as two
+windows: the first finds the logon that each event belongs to, the second the
+last logoff of each logon. Keys include the session id, so no single key dominates.
 """
 
 from __future__ import annotations
@@ -28,18 +28,13 @@ def clean_events(events: DataFrame, excluded: tuple[str, ...] | list[str] = SYST
 def pair_sessions(events: DataFrame) -> DataFrame:
     """One row per logon with the time of the logoff that closed it, or NULL while open."""
     is_logon = F.col("event_kind") == "LOGON"
-    w = (Window.partitionBy(*SESSION_KEYS).orderBy("event_ts")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = events.withColumn("_target", F.max(F.when(is_logon, F.col("event_ts"))).over(w))
-    closes = (marked.filter((F.col("event_kind") == "LOGOFF") & F.col("_target").isNotNull())
-              .groupBy(*SESSION_KEYS, "_target").agg(F.max("event_ts").alias("logoff_ts")))
-    logons = events.filter(is_logon)
-    cond = [logons[k].eqNullSafe(closes[k]) for k in SESSION_KEYS] + [logons["event_ts"] == closes["_target"]]
-    joined = logons.join(closes, cond, "left")
-    return joined.select(
-        logons["event_id"], logons["session_id"], logons["db_user"], logons["os_user"],
-        logons["event_ts"].alias("logon_ts"), closes["logoff_ts"], logons["host"],
-        logons["ip_address"], logons["terminal"], logons["module"])
+    by_key = (Window.partitionBy(*SESSION_KEYS).orderBy("event_ts")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # Rows of one key are together already, so the second window needs no further shuffle.
+    by_logon = Window.partitionBy(*SESSION_KEYS, "_target")
+    marked = events.withColumn("_target", F.max(F.when(is_logon, F.col("event_ts"))).over(by_key)).withColumn(
+        "logoff_ts", F.max(F.when(F.col("event_kind") == "LOGOFF", F.col("event_ts"))).over(by_logon))
+    return marked.filter(is_logon).withColumnRenamed("event_ts", "logon_ts").select(*SESSION_COLUMNS)
 
 
 def session_audit(events: DataFrame, excluded: tuple[str, ...] | list[str] = SYSTEM_USERS) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mdflow.catalog import shared_dir
 from mdflow.operators.graph import connected_components
 from mdflow.operators.relational import keep_first, skew_join, union_all, union_priority
 
@@ -38,7 +39,8 @@ def _key_text(c: str, df: DataFrame) -> Column:
 
 def with_row_ids(df: DataFrame) -> DataFrame:
     """Add a unique ``rid`` and freeze it with a reliable checkpoint, so every
-    later use of the rows sees the same numbering."""
+    later use of the rows sees the same numbering. Project to the columns needed first."""
+    shared_dir(df.sparkSession)
     return df.withColumn("rid", F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
@@ -69,7 +71,7 @@ def _score(weights: dict[str, int]) -> Column:
 
 
 def block_pairs(rows: DataFrame, parts: tuple[str, ...], fields: list[str],
-                block_rows: int = 5000, max_split_blocks: int = 100_000) -> DataFrame:
+                block_rows: int = 5000) -> DataFrame:
     """All pairs of rows with equal complete keys, distinct ``ent_id`` and ``l.ent_id < r.ent_id``.
 
     Blocks larger than ``block_rows`` are cut into ``g`` sub-blocks by a hash
@@ -82,11 +84,8 @@ def block_pairs(rows: DataFrame, parts: tuple[str, ...], fields: list[str],
     for p in parts:
         keyed = keyed.filter(F.col(p).isNotNull())
     keyed = keyed.select("rid", "ent_id", *[c for c in dict.fromkeys([*parts, *fields]) if c != "ent_id"])
-    sizes = (keyed.groupBy(*parts).count().filter(F.col("count") > block_rows)
-             .orderBy(F.desc("count")).limit(max_split_blocks))
-    # At most max_split_blocks rows, so safe to broadcast; a large block beyond
-    # the cap is joined whole, which is slower but still exact.
-    big = F.broadcast(sizes.select(*parts, F.ceil(F.col("count") / block_rows).cast("int").alias("_g")))
+    sizes = keyed.groupBy(*parts).count().filter(F.col("count") > block_rows)
+    big = sizes.select(*parts, F.ceil(F.col("count") / block_rows).cast("int").alias("_g"))
     g = F.coalesce(F.col("_g"), F.lit(1))
     cut = (keyed.join(big, list(parts), "left")
            .withColumn("_sub", F.pmod(F.xxhash64("rid"), g.cast("long")).cast("int"))

@@ -2,8 +2,8 @@
 
 The plain form stamps every file with a given transfer time or, without one,
 its modified time. The daily form reads only folders named by the minute
-(``YYYYMMDDhh24mi``) on a given day and takes the transfer time from the
-folder name.
+(``YYYYMMDDhh24mi``), of one day or all, and takes the transfer time from the
+folder's name.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from mdflow.functions.dates import parse_timestamp
 from mdflow.sources.files import file_text, line_count
 
-_MINUTE_FOLDER = r"(?:^|/)(\d{12})/?$"
-
 
 def transfer_rows(files: DataFrame, transfer_date: dt.datetime | None = None) -> DataFrame:
     """(file_id, directory, file_name, file_size_bytes, num_of_recs, transfer_date) per file row."""
@@ -28,10 +26,8 @@ def transfer_rows(files: DataFrame, transfer_date: dt.datetime | None = None) ->
         stamp.alias("transfer_date"))
 
 
-def daily_transfer_rows(files: DataFrame, day: dt.date) -> DataFrame:
-    """Transfer rows of files in minute-named folders of ``day``, timed by the folder name."""
-    folder = F.regexp_extract("directory", _MINUTE_FOLDER, 1)
-    picked = files.filter(folder.startswith(day.strftime("%Y%m%d")))
-    rows = transfer_rows(picked)
-    return rows.withColumn("transfer_date", parse_timestamp(
-        F.regexp_extract("directory", _MINUTE_FOLDER, 1), "yyyymmddhh24mi"))
+def sent_file_rows(files: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """Transfer rows of files in folders named for a minute, of ``day`` if given, timed by the folder's name."""
+    minute = parse_timestamp(F.substring_index("directory", "/", -1), "yyyymmddhh24mi")
+    picked = files.filter(minute.isNotNull() if day is None else F.to_date(minute) == F.lit(day))
+    return transfer_rows(picked).withColumn("transfer_date", minute)

@@ -66,7 +66,3 @@ def export_typed_snapshot(spark: SparkSession, df: DataFrame, path: str) -> Data
     """Unload to Parquet in parallel and reload with the same schema; types and bytes kept."""
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def schema_of(df: DataFrame) -> T.StructType:
-    return df.schema

@@ -1,10 +1,10 @@
 """Table maintenance on plain Parquet: atomic full refresh, snapshot history and upserts.
 
 Parquet folders have no transactions, so a table here is a folder of
-immutable versions plus a ``_CURRENT`` pointer file that names the live one.
-A writer produces a complete new version (Spark's commit leaves ``_SUCCESS``)
-and only then swaps the pointer, so a failed run leaves the previous contents
-readable. One writer per table is assumed.
+immutable versions plus numbered pointer files, of which the last names the live
+one. A writer produces a complete new version (Spark's commit leaves
+``_SUCCESS``) and only then adds a pointer, so at every moment a failed run
+leaves the previous contents readable. One writer per table is assumed.
 
 Snapshot history is different: it is partitioned by load time and written
 with dynamic partition overwrite, so re-running a load replaces exactly that
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from mdflow.sinks import fs
 
-POINTER = "_CURRENT"
+POINTER = "_CURRENT-"
 
 
 def write_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
@@ -33,15 +33,24 @@ def write_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     df.write.mode("errorifexists").parquet(version_dir)
     if not fs.exists(spark, os.path.join(version_dir, "_SUCCESS")):
         raise OSError(f"version {version_dir} was not committed")
-    fs.write_text(spark, os.path.join(table_dir, POINTER), name)
+    last = _pointers(spark, table_dir)[-1:]
+    number = int(last[0][len(POINTER):]) + 1 if last else 1
+    fs.write_text(spark, os.path.join(table_dir, f"{POINTER}{number:012d}"), name)
     return version_dir
 
 
+def _pointers(spark: SparkSession, table_dir: str) -> list[str]:
+    return [n for n in fs.list_names(spark, table_dir) if n.startswith(POINTER) and n[len(POINTER):].isdigit()]
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    pointer = os.path.join(table_dir, POINTER)
-    if not fs.exists(spark, pointer):
+    """Folder of the live version; None before the first write, an error if no write was ever completed."""
+    pointers = _pointers(spark, table_dir)
+    if not pointers:
+        if fs.exists(spark, os.path.join(table_dir, "versions")):
+            raise OSError(f"{table_dir} has versions, but none was completed")
         return None
-    return os.path.join(table_dir, "versions", fs.read_text(spark, pointer).strip())
+    return os.path.join(table_dir, "versions", fs.read_text(spark, os.path.join(table_dir, pointers[-1])).strip())
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:

@@ -90,7 +90,8 @@ def split_lines(files: DataFrame, text_col: str = "text", keep_cr: bool = False)
         *others, F.size("_pieces").alias("_n"),
         F.posexplode("_pieces").alias("_pos", "line"))
     kept = exploded.filter((F.col("_pos") < F.col("_n") - 1) | (F.col("line") != ""))
-    line = F.col("line") if keep_cr else F.regexp_replace("line", "\r$", "")
+    line = F.col("line") if keep_cr else F.when(
+        F.col("_pos") < F.col("_n") - 1, F.regexp_replace("line", r"\r\z", "")).otherwise(F.col("line"))
     return kept.select(*others, (F.col("_pos") + 1).cast("long").alias("rec_num"),
                        line.alias("line"))
 

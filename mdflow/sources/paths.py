@@ -25,13 +25,12 @@ def read_lines(spark: SparkSession, paths: str | list[str], line_sep: str | None
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
         F.col("value").alias("line"))
-    # One row per split; the table is small and bounded by the number of splits.
+    # One row per split.
     splits = raw.groupBy("file_path", "_block").agg(
         F.count("*").alias("_cnt"), F.min("_rid").alias("_first"))
     w = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    joined = raw.join(F.broadcast(splits.select("file_path", "_block", "_offset", "_first")),
-                      ["file_path", "_block"])
+    joined = raw.join(splits.select("file_path", "_block", "_offset", "_first"), ["file_path", "_block"])
     rec = (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long")
     return joined.select("file_path", "file_name", rec.alias("rec_num"), "line")
 

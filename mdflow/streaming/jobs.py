@@ -121,9 +121,9 @@ def stream_registry_landing(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def row_fingerprint(df: DataFrame) -> F.Column:
-    """SHA-256 of every column with NULLs marked, so equal rows (NULLs equal) match."""
-    parts = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in df.columns]
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+    """SHA-256 of every column, each led by its length or a NULL mark, so that only equal rows match."""
+    texts = [F.col(c).cast("string") for c in df.columns]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("n")) for t in texts]), 256)
 
 
 def stream_encounter_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -139,13 +139,9 @@ def test_connected_components_with_salted_hub_match_union_find(spark):
     assert got == want
 
 
-def test_connected_components_refuses_unconverged_labels(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "s long, t long")
-    try:
-        connected_components(edges, "s", "t", max_rounds=1)
-    except RuntimeError:
-        return
-    raise AssertionError("expected a convergence error")
+def test_connected_components_follow_long_chains(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)], "s long, t long")
+    assert {r.component for r in connected_components(edges, "s", "t").collect()} == {0}
 
 
 def test_block_pairs_split_hot_blocks_exactly(spark):
@@ -200,14 +196,14 @@ def test_first_present_takes_the_first_non_null_in_order(spark):
 
 
 def test_daily_transfer_rows_take_time_from_minute_folders(spark):
-    from mdflow.plans.transfers import daily_transfer_rows
+    from mdflow.plans.transfers import sent_file_rows
     # Made-up landed files in minute-named folders.
     rows = [(1, "/in/202401021530", "a.txt", dt.datetime(2024, 1, 3), bytearray(b"x\ny\n")),
             (2, "/in/202401030001", "b.txt", dt.datetime(2024, 1, 3), bytearray(b"z")),
             (3, "/in/calc", "c.txt", dt.datetime(2024, 1, 2), bytearray(b""))]
     df = spark.createDataFrame(rows, "file_id long, directory string, file_name string, modified_ts timestamp_ntz, "
                                      "content binary")
-    got = [tuple(r) for r in daily_transfer_rows(df, dt.date(2024, 1, 2)).collect()]
+    got = [tuple(r) for r in sent_file_rows(df, dt.date(2024, 1, 2)).collect()]
     assert got == [(1, "/in/202401021530", "a.txt", 4, 2, dt.datetime(2024, 1, 2, 15, 30))]
 
 
