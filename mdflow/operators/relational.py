@@ -113,35 +113,26 @@ def either_key_join(facts: DataFrame, masters: DataFrame, key_a: tuple[str, str]
                     key_b: tuple[str, str], hot_rows: int = 1_000_000) -> DataFrame:
     """Left join on ``fact.a = master.a OR fact.b = master.b`` without a nested loop.
 
-    The result is the union of the equi-join on A, the equi-join on B where A
-    does not also match (NULL counts as no match), and facts that match on
-    neither, which keep one row with NULL master columns. A pair matching on
-    both keys appears once; repeated facts and masters multiply as pairs.
-    Master columns must not clash with fact columns.
+    Facts and masters become one row for each of their keys, and all meet in
+    one equi-join. A pair matching on both keys appears once; a fact that
+    matches on neither (NULL counts as no match) keeps one row with NULL master
+    columns; repeated facts and masters multiply as pairs. ``_via`` names the
+    key that matched, A or B. Keys are compared as text. Master columns must
+    not clash with fact columns.
     """
-    fa, ma = key_a
-    fb, mb = key_b
-    # One hot-key list per fact key column, shared by the match and the anti join on it.
-    hot_a = hot_keys(facts.select(F.col(fa).alias("_ka")), ["_ka"], hot_rows)
-    hot_b = hot_keys(facts.select(F.col(fb).alias("_kb")), ["_kb"], hot_rows)
-    by_a = skew_join(facts.withColumn("_ka", F.col(fa)),
-                     masters.withColumn("_ka", F.col(ma)).filter(F.col("_ka").isNotNull()),
-                     ["_ka"], "inner", hot_rows, hot=hot_a).drop("_ka")
-    by_b = skew_join(facts.withColumn("_kb", F.col(fb)),
-                     masters.withColumn("_kb", F.col(mb)).filter(F.col("_kb").isNotNull()),
-                     ["_kb"], "inner", hot_rows, hot=hot_b).drop("_kb")
-    by_b_only = by_b.filter(~F.coalesce(F.col(fa) == F.col(ma), F.lit(False)))
-    a_keys = masters.select(F.col(ma).alias("_ka")).filter(F.col("_ka").isNotNull()).distinct()
-    b_keys = masters.select(F.col(mb).alias("_kb")).filter(F.col("_kb").isNotNull()).distinct()
-    none = skew_join(facts.withColumn("_ka", F.col(fa)), a_keys, ["_ka"], "left_anti", hot_rows, hot=hot_a)
-    none = skew_join(none.withColumn("_kb", F.col(fb)), b_keys, ["_kb"], "left_anti", hot_rows, hot=hot_b)
-    none = none.drop("_ka", "_kb")
-    for f in masters.schema.fields:
-        none = none.withColumn(f.name, F.lit(None).cast(f.dataType))
-    cols = by_a.columns
-    return (by_a.withColumn("_via", F.lit("A"))
-            .unionByName(by_b_only.withColumn("_via", F.lit("B")))
-            .unionByName(none.select(*cols).withColumn("_via", F.lit(None).cast("string"))))
+    def by_key(df: DataFrame, a: str, b: str) -> DataFrame:
+        keys = [F.struct(F.lit(k).alias("kind"), F.col(c).cast("string").alias("key")) for k, c in (("A", a), ("B", b))]
+        return df.withColumn("_k", F.explode(F.array(*keys))).withColumns({"_kind": F.col("_k.kind"), "_key": F.col("_k.key")}).drop("_k")
+
+    (fa, ma), (fb, mb) = key_a, key_b
+    left = by_key(facts.withColumn("_fact", F.monotonically_increasing_id()), fa, fb)
+    right = by_key(masters, ma, mb).filter(F.col("_key").isNotNull()).withColumn("_found", F.lit(True))
+    joined = skew_join(left, right, ["_kind", "_key"], "left", hot_rows)
+    found = F.coalesce("_found", F.lit(False))
+    matched = joined.withColumn("_any", F.max(found).over(Window.partitionBy("_fact")))
+    twice = (F.col("_kind") == "B") & F.coalesce(F.col(fa) == F.col(ma), F.lit(False))
+    kept = matched.filter((found & ~twice) | (~F.col("_any") & (F.col("_kind") == "A")))
+    return kept.select(*facts.columns, *masters.columns, F.when(found, F.col("_kind")).alias("_via"))
 
 
 def union_priority(tiers: list[DataFrame], row_id: str) -> DataFrame:
