@@ -15,8 +15,9 @@ from mdflow.functions.ids import decrypt_deterministic, encrypt_deterministic, s
 from mdflow.functions.text import token
 from mdflow.jobs.person import _dim
 from mdflow.plans import registry as R
+from mdflow.plans.matching import best_matches
 from mdflow.sinks.tables import load_append_snapshot as append_load
-from mdflow.sinks.tables import read_current, read_history, write_version
+from mdflow.sinks.tables import load_full_refresh, read_current, read_history, write_version
 from mdflow.sinks.text import delimited_lines, export_lines as write_ordered
 from mdflow.sinks.text import export_parallel_manifest as parallel_manifest
 from mdflow.sinks.text import export_with_layout as write_with_layout
@@ -43,6 +44,18 @@ def top2_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top2_snapshots(_snapshots(spark, tables_dir))
 
 
+def registry_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each registry record, with the loads between which it was valid."""
+    return load_full_refresh(spark, R.record_history(_snapshots(spark, tables_dir)), out_dir or work_path(spark, "registry_versions"))
+
+
+def link_registry_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best matching enterprise id for every person of the newest registry load."""
+    records = R.latest_snapshot(_snapshots(spark, tables_dir)).select(
+        "mrn", "last_name", "first_name", "middle_name", F.col("gender").alias("sex"), F.col("dob").alias("birth_date"), "ssn")
+    return best_matches(records, _dim(spark, tables_dir)).select("mrn", "ent_id", "score", "tied")
+
+
 def snapshot_cdc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserts and updates between the two newest registry loads."""
     return R.snapshot_cdc(_snapshots(spark, tables_dir))

@@ -166,3 +166,35 @@ def learn_match_weights(reviews: DataFrame, people: DataFrame, fields: list[str]
         (F.log2(m) - F.log2(u)).alias("agree_weight"),
         (F.log2(1 - m) - F.log2(1 - u)).alias("disagree_weight"))
 
+
+
+def best_matches(records: DataFrame, people: DataFrame, tiers=TIERS, weights: dict[str, int] | None = None,
+                 hot_rows: int = 1_000_000) -> DataFrame:
+    """``records`` with the best scored person of each: ent_id, score and tied, the number of persons with that score.
+
+    A record and a person are compared if they agree on all fields of a tier.
+    Both become one row for each complete tier key and meet in one join;
+    records that are equal in all compared fields are matched once. Empty text
+    counts as NULL. Without a candidate, ent_id and score are NULL and tied is 0.
+    """
+    weights = weights or SCORE_WEIGHTS
+    fields = list(weights)
+    clean = lambda df: [(F.nullif(F.col(c), F.lit("")) if df.schema[c].dataType.typeName() == "string" else F.col(c)).alias(f"_{c}") for c in fields]
+
+    def keyed(df: DataFrame) -> DataFrame:
+        keys = [F.when(F.array_size(F.array_compact(F.array(*[F.col(f"_{p}").cast("string") for p in parts]))) == len(parts), F.concat_ws(
+            "\u0000", F.lit(n), *[F.col(f"_{p}").cast("string") for p in parts])) for n, parts in enumerate(tiers)]
+        return df.withColumn("_key", F.explode(F.filter(F.array(*keys), lambda k: k.isNotNull())))
+
+    own = [f"_{c}" for c in fields]
+    left = keyed(records.select(*clean(records)).distinct())
+    right = keyed(people.select("ent_id", *clean(people)).distinct()).select("_key", "ent_id", *[F.col(c).alias(f"{c}_p") for c in own])
+    score = sum((F.when(F.col(f"_{c}") == F.col(f"_{c}_p"), w).otherwise(0) for c, w in weights.items()), F.lit(0)).cast("int")
+    pairs = skew_join(left, right, ["_key"], "inner", hot_rows).select(*own, "ent_id", score.alias("score"))
+    ranked = pairs.groupBy(*own, "score").agg(F.min("ent_id").alias("ent_id"), F.countDistinct("ent_id").alias("tied"))
+    best = ranked.groupBy(*own).agg(F.max(F.struct("score", "ent_id", "tied")).alias("_best"))
+    rows = records.select("*", *[c.alias(f"{n}_r") for c, n in zip(clean(records), own, strict=True)])
+    same = [F.col(f"{c}_r").eqNullSafe(F.col(c)) for c in own]
+    return rows.join(best, same, "left").select(
+        *[F.col(c) for c in records.columns if c not in ("ent_id", "score", "tied")], "_best.ent_id", "_best.score",
+        F.coalesce("_best.tied", F.lit(0)).cast("long").alias("tied"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,3 +162,24 @@ def conform_encounters(facts: DataFrame, loaded_by: str, as_of) -> DataFrame:
                            renames={"ent_id": "enterprise_id", "mrn": "local_id", "admit_dt": "admit_ts"},
                            constants={"loaded_dt": as_of, "loaded_by": loaded_by})
 
+
+
+def record_history(snapshots: DataFrame, load_col: str = "load_dt", key: str = "mrn") -> DataFrame:
+    """One row per key and version: a longest run of consecutive loads with the same record.
+
+    ``valid_to`` is the first load after the run, NULL if the run reaches the
+    newest one. Of several rows of a key in one load the latest update counts,
+    of equals the greatest values in column order. Rows without a key are left out.
+    """
+    fields = [c for c in snapshots.columns if c not in (load_col, key)]
+    kept = snapshots.filter(F.col(key) != "").groupBy(load_col, key).agg(
+        F.max(F.struct(F.col("last_update_dt").alias("_latest"), *fields)).alias("_r"))
+    in_order = Window.orderBy(load_col)  # one row per load
+    loads = snapshots.select(load_col).dropna().distinct().select(
+        load_col, F.row_number().over(in_order).alias("_n"), F.lead(load_col).over(in_order).alias("_next"))
+    by_key = Window.partitionBy(key).orderBy("_n")
+    same = (F.lag("_n").over(by_key) == F.col("_n") - 1) & F.lag("_r").over(by_key).eqNullSafe(F.col("_r"))
+    versions = kept.join(loads, load_col).withColumn("_new", F.when(same, 0).otherwise(1)).withColumn("_version", F.sum("_new").over(by_key))
+    runs = versions.groupBy(key, "_version").agg(
+        F.first("_r").alias("_r"), F.min(load_col).alias("valid_from"), F.max(F.struct("_n", "_next")).alias("_end"))
+    return runs.select(key, *[F.col(f"_r.{c}").alias(c) for c in fields], "valid_from", F.col("_end._next").alias("valid_to"))
