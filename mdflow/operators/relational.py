@@ -209,6 +209,9 @@ def bucket_bounds(buckets: DataFrame, key: str, weight: str) -> DataFrame:
 
 
 def assign_surrogate_keys(df: DataFrame, order: list[str], start: int, key: str = "sk") -> DataFrame:
-    """Unique increasing keys start, start+1, ... in ``order`` (ties in any order)."""
-    ranked = with_running_totals(df, order)
+    """Unique increasing keys start, start+1, ... in ``order``; the other columns decide ties.
+
+    With them in the range key, rows that are equal in ``order`` spread over several tasks.
+    """
+    ranked = with_running_totals(df, [*order, *(c for c in df.columns if c not in order)])
     return ranked.select((F.lit(start) + F.col("_index")).cast("long").alias(key), *df.columns)

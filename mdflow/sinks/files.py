@@ -2,25 +2,28 @@
 
 Writing a value per file has no Spark sink, so each task writes its rows'
 files itself inside ``mapInPandas``: to a temporary name first, then renamed,
-so a retried task never leaves a half-written file. The target folder must be
-a path every executor can write to (a shared mount on a cluster). The job
-returns a manifest of what was written; it is built from the files, not from
+so a retried task never leaves a half-written file. The target folder is a path
+or the uri of a file system that every executor can reach (a shared mount,
+``hdfs://``, ``s3://``). The job returns a manifest of what was written; it is built from the files, not from
 the task, so it reflects what is committed.
 """
 
 from __future__ import annotations
 
 import gzip
-import os
+import uuid
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path or uri, and the path on it."""
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path.removeprefix("file:")
 
 
 def write_row_files(df: DataFrame, directory: str, name_col: str, content_col: str,
@@ -29,10 +32,10 @@ def write_row_files(df: DataFrame, directory: str, name_col: str, content_col: s
 
     Names with path separators are rejected. Returns (name, written_bytes).
     """
-    target = _local(directory)
 
     def write(batches):
-        os.makedirs(target, exist_ok=True)
+        store, target = _file_system(directory)
+        store.create_dir(target, recursive=True)
         for pdf in batches:
             sizes = []
             for name, content in zip(pdf[name_col], pdf[content_col]):
@@ -41,11 +44,11 @@ def write_row_files(df: DataFrame, directory: str, name_col: str, content_col: s
                 data = bytes(content) if content is not None else b""
                 if gzip_content:
                     data = gzip.compress(data, mtime=0)
-                final = os.path.join(target, name)
-                tmp = f"{final}.tmp-{os.getpid()}"
-                with open(tmp, "wb") as fh:
+                final = f"{target}/{name}"
+                tmp = f"{final}.tmp-{uuid.uuid4().hex}"
+                with store.open_output_stream(tmp, compression=None) as fh:
                     fh.write(data)
-                os.replace(tmp, final)
+                store.move(tmp, final)
                 sizes.append(len(data))
             yield pd.DataFrame({"written_name": pdf[name_col], "written_bytes": sizes})
 

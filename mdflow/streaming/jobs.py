@@ -97,6 +97,7 @@ def stream_log_threshold(spark: SparkSession, tables_dir: str, threshold: int =
     return spark.read.parquet(log)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 REGISTRY_SCHEMA = T.StructType([f for f in SCHEMAS["registry_snapshots"].fields if f.name != "load_dt"])
 
 
@@ -130,13 +131,19 @@ def stream_encounter_dedup(spark: SparkSession, tables_dir: str, out_dir: str |
     """Ingest encounter facts as a stream, keeping each distinct row exactly once.
 
     Deduplication state holds one fingerprint per distinct row and has no
-    lateness bound, so a copy arriving arbitrarily late is still dropped.
+    lateness bound, so a copy arriving arbitrarily late is still dropped. It is
+    kept on disk by RocksDB rather than in executor memory.
     """
     run = _dirs(spark, "encounter_dedup", out_dir)
     facts = stream_table(spark, tables_dir, "encounter_facts")
     cols = facts.columns
     distinct = facts.withColumn("_fp", row_fingerprint(facts)).dropDuplicates(["_fp"]).select(*cols)
-    run_to_sink(distinct, os.path.join(run, "facts"), os.path.join(run, "_ck"))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        run_to_sink(distinct, os.path.join(run, "facts"), os.path.join(run, "_ck"))
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return spark.read.schema(SCHEMAS["encounter_facts"]).parquet(os.path.join(run, "facts"))
 
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import types as T
 
 from mdflow.functions.dates import parse_date
+from mdflow.functions.render import render
 from mdflow.jobs.files import exact_sum
 from mdflow.jobs.vendors import vendor_master_extract
+from mdflow.sinks.files import read_binary_files, write_row_files
 from mdflow.sinks.text import numbered_lines
 from mdflow.sources.files import split_lines
 from mdflow.sources.flat import parse_quoted
@@ -66,3 +68,17 @@ def test_vendors_have_one_row_for_each_site_supplied(spark, tmp_path):
     got = sorted(tuple(r) for r in vendor_master_extract(spark, str(tmp_path)).collect())
     assert got == [(1, "one", "N7", "N7", 2, 8.0, "1995-01-02", "1995-03-01"), (1, "one", "N7", "N8", 1, 4.0, "1996-01-01", "1996-01-01"),
                    (2, "two", None, "N7", 1, 3.0, "1995-01-02", "1995-01-02"), (3, "three", "N8", "UNASSIGNED", 0, None, None, None)]
+
+
+def test_doubles_are_written_out_exactly(spark):
+    values = [1.0, -2.5, 1.25e-7, -3.4e-15, 1e22, 1.7976931348623157e308, 123456789.125, 5e-324, 0.0, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(render(df.v, T.DoubleType())).collect()]
+    assert [None if t is None else float(t) for t in got] == values
+    assert got[:4] == ["1", "-2.5", "0.000000125", "-0.0000000000000034"] and not any("E" in t for t in got if t)
+
+
+def test_row_files_accept_a_uri(spark, tmp_path):
+    df = spark.createDataFrame([("a.bin", b"one"), ("b.bin", b"two")], "name string, content binary")
+    assert write_row_files(df, f"file://{tmp_path}/out", "name", "content").count() == 2
+    assert {r.file_name: bytes(r.bytes) for r in read_binary_files(spark, f"{tmp_path}/out").collect()} == {"a.bin": b"one", "b.bin": b"two"}
