@@ -57,4 +57,5 @@ def dim_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
                               F.explode_outer(F.array_distinct("addresses")).alias("a")).select("*", "a.*").drop("a")
     return placed.join(states, "state_code_id", "left").join(wide, "prov_id", "left").select(
         "prov_id", "prov_name", "prov_type", "active_status", F.coalesce(F.nullif("detail_npi", F.lit("")), "npi_id").alias("npi"),
-        *[f"{t.lower()}_id" for t in PROVIDER_ID_TYPES if t != "NPI"], "addr_line_1", "addr_line_2", "city", "state", "zip", "phone", "fax")
+        *[f"{t.lower()}_id" for t in PROVIDER_ID_TYPES if t != "NPI"],
+        "addr_line_1", "addr_line_2", "city", "state", "zip", "phone", "fax").distinct()

@@ -101,3 +101,12 @@ def test_a_write_that_stops_leaves_the_previous_version(spark, tmp_path, monkeyp
     assert [r.n for r in read_current(spark, path, one.schema).collect()] == [1]
     write_version(spark, two, path)
     assert [r.n for r in read_current(spark, path, one.schema).collect()] == [2]
+
+
+def test_a_feed_with_an_unsafe_value_fails_alone(spark, tables, tmp_path):
+    from mdflow.jobs.registry import vendor_feeds
+
+    day = dt.date(2024, 6, 1)
+    listed = [(1, "A", "a_YYYYMMDD.txt", "|", True, True, day, None, False), (2, "B", "b_YYYYMMDD.txt", "|", True, True, day, None, False)]
+    got = {r.outbound_file_id: (r.recs_in_file, r.status) for r in vendor_feeds(spark, tables, listed, str(tmp_path / "feeds")).collect()}
+    assert got == {1: (4, "COMPLETED"), 2: (0, "FAILED")}
