@@ -98,9 +98,15 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_vectors(corpus_table(spark, tables_dir, "embeddings"))
 
 
+def cut_digests(cut: DataFrame, key: str = "doc_id") -> DataFrame:
+    """(key, n_bytes, n_removed, n_spans, kept_sha256) of texts whose repeated strings were cut."""
+    return cut.select(key, "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of each document without strings of 400 bytes that occur more than once."""
-    return cut_repeated_strings(corpus_table(spark, tables_dir, "documents"))
+    """Digest of what is left of each document without strings of 400 bytes that occur more than once."""
+    return cut_digests(cut_repeated_strings(corpus_table(spark, tables_dir, "documents")))
 
 
 def near_duplicate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

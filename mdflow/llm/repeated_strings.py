@@ -23,21 +23,22 @@ are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-import hashlib
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mdflow.llm.shards import FACTOR, bucket_borders, deal_texts, kept_texts
+from mdflow.llm.shards import FACTOR, bucket_borders, deal_texts, kept_texts, rows_by_shard
 
 #: A difference cover of 0 to 306: every number is the difference, modulo 307, of two of its 18 members.
 PERIOD = 307
 COVER = (0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237, 262)
 SHARD_BYTES = 4 << 20
 _STEP = 1 << 20
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 @lru_cache(1)
@@ -104,21 +105,24 @@ class Shard:
         starts = np.flatnonzero((self.room >= self.length) & (before[PERIOD:PERIOD + len(self.data)] > before[:len(self.data)]))
         return starts, string_names(self.data, starts, self.length)
 
-    def cut(self) -> pd.DataFrame:
-        """What is left of each text."""
+    def cut(self) -> dict[int, tuple[int, list[dict[str, int]], bytes]]:
+        """By row: size, removed spans and what is left of each text that has no copies."""
         starts, names = self.candidates()
         starts = starts[_again(names, self.known.get(2, np.empty(0, np.uint64)))]
         steps = np.zeros(len(self.data) + 1, np.int32)
         steps[starts] += 1
         steps[starts + self.length] -= 1
         gone = np.cumsum(steps)[:-1] > 0
-        rows, at = [], 0
+        found, at = {}, 0
         for row, size in zip(self.rows.tolist(), self.sizes.tolist(), strict=True):
             part, text = gone[at:at + size], self.data[at:at + size]
-            spans = int(part[0]) + int(np.count_nonzero(part[1:] & ~part[:-1]))
-            rows.append((row, int(part.sum()), spans, hashlib.sha256((text[~part] if spans else text).tobytes()).hexdigest()))
+            borders = np.flatnonzero(np.diff(np.concatenate([[False], part, [False]]))).tolist()
+            spans = [{"start": s, "end": e} for s, e in zip(borders[::2], borders[1::2], strict=True)]
+            found[row] = size, spans, (text[~part] if spans else text).tobytes()
             at += size
-        return pd.DataFrame(rows, columns=["row", "n_removed", "n_spans", "kept_sha256"])
+        for row in self.known.get(3, np.empty(0, np.uint64)).view(">i8").tolist():
+            found.pop(row, None)
+        return found
 
 
 def _repeated(texts: DataFrame, notes: DataFrame, kind: int, shards: int, length: int) -> DataFrame:
@@ -144,9 +148,9 @@ def _repeated(texts: DataFrame, notes: DataFrame, kind: int, shards: int, length
 
 def cut_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400,
                          shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """(key, n_bytes, n_removed, n_spans, kept_sha256) of each text without its repeated strings.
+    """(key, n_bytes, removed, kept): what is left of each text without its repeated strings, as bytes.
 
-    Texts are UTF-8 bytes, a null one is empty. ``length`` is over 320 and at most 4096. Each
+    ``removed`` lists the spans cut out of the text, each with start and end (exclusive) in bytes. Texts are UTF-8 bytes, a null one is empty. ``length`` is over 320 and at most 4096. Each
     repeated row counts as a text, so its strings are removed.
     """
     dealt = deal_texts(docs, key, text, length, shard_bytes)
@@ -154,12 +158,24 @@ def cut_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text
     notes = dealt.skipped.select("shard", F.lit(0).alias("kind"), "names")
     for kind in (1, 2):
         notes = notes.unionByName(_repeated(dealt.texts, notes, kind, dealt.shards, length))
-    cut = dealt.texts.groupBy("shard").cogroup(notes.groupBy("shard")).applyInPandas(
-        lambda left, right: Shard(left, right, length).cut(), "row long, n_removed long, n_spans long, kept_sha256 string")
-    whole = F.col("copies") > 1  # every string of a text with copies occurs again
-    out = dealt.rows.join(cut.withColumnRenamed("row", "cut_row"), F.when(F.col("copies") == 1, F.col("row")) == F.col("cut_row"), "left")
-    return out.select(
-        F.col("key").alias(key), "n_bytes",
-        F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(whole, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(whole, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.coalesce("kept_sha256", "digest")).alias("kept_sha256"))
+    # Every string of a text with copies occurs again, so nothing is left of it.
+    copied = dealt.rows.filter("copies > 1")
+    notes = notes.unionByName(rows_by_shard(copied.filter("row = first"), dealt.shards).withColumn("kind", F.lit(3)))
+
+    def cut(left: pa.Table, right: pa.Table) -> pa.Table:
+        # Keys stay in Arrow, where null and large ones keep their exact value.
+        found = Shard(left.select(["row", "content"]).to_pandas(), right.to_pandas(), length).cut()
+        place = {row: i for i, row in enumerate(left["row"].to_pylist())}
+        sizes, spans, kept = zip(*found.values(), strict=True) if found else ((), (), ())
+        return pa.table({"key": left["key"].take(pa.array([place[row] for row in found], pa.int64())), "n_bytes": pa.array(sizes, pa.int64()),
+                         "removed": pa.array(spans, _SPANS), "kept": pa.array(kept, pa.binary())})
+
+    spans = "array<struct<start: bigint, end: bigint>>"
+    out = dealt.texts.groupBy("shard").cogroup(notes.groupBy("shard")).applyInArrow(
+        cut, f"key {dealt.texts.schema['key'].dataType.simpleString()}, n_bytes long, removed {spans}, kept binary")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
+    content = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    short = docs.select(F.col(key).alias("key"), F.octet_length(content).cast("long").alias("n_bytes"), F.array().cast(spans).alias("removed"),
+                        content.alias("kept")).filter(F.col("n_bytes") < length)
+    return out.unionByName(copied.select("key", "n_bytes", whole.alias("removed"), F.lit("").cast("binary").alias("kept"))).unionByName(
+        short).withColumnRenamed("key", key)

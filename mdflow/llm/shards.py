@@ -18,7 +18,7 @@ FACTOR = 6364136223846793005
 class Sharded:
     """``rows`` has key, n_bytes, digest, row, copies and first for each text; exact copies share
     ``first``, and copies is null for texts that are too short to take part. ``texts`` has shard,
-    row and content of those that do. ``skipped`` names, for each shard, the copies to leave out."""
+    row, key and content of those that do. ``skipped`` names, for each shard, the copies to leave out."""
 
     rows: DataFrame
     texts: DataFrame
@@ -38,13 +38,20 @@ def deal_texts(docs: DataFrame, key: str, text: str, least_bytes: int, shard_byt
     measured = [] if size is None else [size.alias("size")]
     small = saved(rows.select("key", "n_bytes", "digest", "row", *measured), "text-rows")
     shards = max(1, -(-small.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0] // shard_bytes))
-    shard = F.pmod(F.col("row"), F.lit(shards)).cast("int").alias("shard")
     takes_part = F.col("n_bytes") >= least_bytes
     copies = saved(small.filter(takes_part).groupBy("digest").agg(F.count("*").alias("copies"), F.min("row").alias("first")), "text-copies")
     counted = small.join(copies, "digest", "left")
-    skipped = counted.filter("copies > 1 AND row != first").groupBy(shard).agg(
-        F.unhex(F.array_join(F.collect_set(F.lpad(F.hex("row"), 16, "0")), "")).alias("names"))
-    return Sharded(counted, rows.filter(takes_part).select(shard, "row", "content"), skipped, shards)
+    skipped = rows_by_shard(counted.filter("copies > 1 AND row != first"), shards)
+    return Sharded(counted, rows.filter(takes_part).select(_shard(shards), "row", "key", "content"), skipped, shards)
+
+
+def _shard(shards: int) -> Column:
+    return F.pmod(F.col("row"), F.lit(shards)).cast("int").alias("shard")
+
+
+def rows_by_shard(rows: DataFrame, shards: int) -> DataFrame:
+    """(shard, names): the 64-bit numbers of ``rows`` for each shard, joined with their high bytes first."""
+    return rows.groupBy(_shard(shards)).agg(F.unhex(F.array_join(F.collect_set(F.lpad(F.hex("row"), 16, "0")), "")).alias("names"))
 
 
 def kept_texts(texts: pd.DataFrame, skipped: bytes) -> pd.DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from corpora import corpus, prose
 
+from mdflow.llm.jobs import cut_digests
 from mdflow.llm.repeated_strings import COVER, PERIOD, cut_repeated_strings, string_names
 
 
@@ -36,9 +37,25 @@ def test_removed_bytes_match_all_strings(spark, shard_bytes):
     texts += [shared[2][:399], shared[2][:400], shared[3][17:500], shared[0] * 3]
     rows = [*enumerate(texts), (20, texts[20]), (20, texts[21]), (None, texts[22])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS row", "'x' AS digest")
-    got = [tuple(r) for r in cut_repeated_strings(docs, shard_bytes=shard_bytes).collect()]
+    cut = cut_repeated_strings(docs, shard_bytes=shard_bytes)
+    got = [tuple(r) for r in cut_digests(cut).collect()]
     expected = [(k, *r) for (k, _), r in zip(rows, plain_cut([t for _, t in rows], 400), strict=True)]
     assert Counter(got) == Counter(expected)
+    left = []
+    for r in cut.collect():
+        data = (texts[22 if r.doc_id is None else r.doc_id] or "").encode()
+        borders = [0, *(x for s in r.removed for x in (s.start, s.end)), len(data)]
+        assert borders == sorted(borders)
+        assert bytes(r.kept) == b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True))
+        left.append((r.doc_id, hashlib.sha256(r.kept).hexdigest()))
+    assert Counter(left) == Counter((r[0], r[-1]) for r in expected)
+
+
+def test_large_keys_stay_exact_beside_null_ones(spark):
+    rng = random.Random(4)
+    keys = [(1 << 60) + 1, None, (1 << 60) + 3]
+    docs = spark.createDataFrame([(k, prose(rng, 100)) for k in keys], "doc_id long, text string")
+    assert {r.doc_id for r in cut_repeated_strings(docs).collect()} == {*keys}
 
 
 def test_cover_holds_every_difference():
