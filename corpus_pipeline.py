@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mdflow.llm.jobs import source_targets, toxicity_model, word_counts
 from mdflow.llm.mixture import mix_sources
-from mdflow.llm.packing import pack_pieces, token_pieces
+from mdflow.llm.packing import packed_documents
 from mdflow.llm.personal_data import personal_data, redacted
 from mdflow.llm.simhash import near_duplicates
 from mdflow.llm.tables import corpus_table, saved
@@ -56,8 +56,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the sequences of 2048 tokens."""
-    return pack_pieces(token_pieces(docs, tokenizer_path("word_bpe_49k.json")))
+    """Token ids of each piece of each document, their checksum, and where they lie in the sequences of 2048 tokens."""
+    return packed_documents(docs, tokenizer_path("word_bpe_49k.json")).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

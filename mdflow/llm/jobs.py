@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mdflow.llm.cover_tree import near_vectors
 from mdflow.llm.mixture import capped_targets, mix_sources
-from mdflow.llm.packing import pack_pieces, token_pieces
+from mdflow.llm.packing import packed_documents
 from mdflow.llm.passages import repeated_passages
 from mdflow.llm.personal_data import KINDS, personal_data, span_list
 from mdflow.llm.repeated_strings import cut_repeated_strings
@@ -69,9 +69,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as pieces of sequences of 2048 tokens."""
-    docs = corpus_table(spark, tables_dir, "documents")
-    return pack_pieces(token_pieces(docs, tokenizer_path("word_bpe_49k.json")))
+    """All documents as pieces of sequences of 2048 tokens, with a checksum of each piece's ids."""
+    packed = packed_documents(corpus_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ how many sequences the pieces of a partition need at least. Partitions that meet
 their bound are final. The others have a gap: they exchange their documents and
 are packed again, as long as that saves sequences.
 
-Texts are tokenized where they are read and never shuffled; what moves is one
-short row for each piece. A long row of equal pieces is no hot key, since
+Texts are tokenized once, where they are read, and the ids are written to the
+work area. What moves while packing is one short row for each piece; its ids join
+it when its place is final. A long row of equal pieces is no hot key, since
 partitions are drawn from a hash of the row and its place among its equals.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from mdflow.llm.tables import saved
 from mdflow.llm.tokens import WordEncoder
 
-PIECES = "piece int, start long, length long, ids_crc32 long"
+PIECES = "piece int, start long, length long, ids binary"
 #: Pieces that one task packs; small enough for one worker, large enough to leave few half-empty sequences.
 PARTITION_PIECES = 20_000
 
@@ -38,7 +38,7 @@ def _encoder(path: str) -> WordEncoder:
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
                  capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """(key, piece, start, length, ids_crc32) for each piece of at most ``capacity`` ids.
+    """(key, piece, start, length, ids) for each piece of at most ``capacity`` ids, of four bytes each, the low one first.
 
     A null or empty text is the end id alone. ``tokenizer`` is the path of the tokenizer's file.
     """
@@ -52,8 +52,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
                 ids = encode(t) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((k, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=[key, "piece", "start", "length", "ids_crc32"])
+                    rows.append((k, piece, at // 4, len(part) // 4, part))
+            yield pd.DataFrame(rows, columns=[key, "piece", "start", "length", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
@@ -152,3 +152,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length",
                                    + F.col("sequence_id")).alias("sequence_id"), "offset")
                 for turn, rows in [*final, (level, current)]]
     return reduce(DataFrame.unionByName, numbered)
+
+
+def packed_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = 2048,
+                     end_id: int = 0, partition_pieces: int = PARTITION_PIECES) -> DataFrame:
+    """The pieces of :func:`token_pieces`, ids included, with sequence_id and offset.
+
+    The ids of a sequence are those of its pieces, joined by offset.
+    """
+    pieces = saved(token_pieces(docs, tokenizer, key, text, capacity, end_id).withColumn("_piece", F.monotonically_increasing_id()), "token-ids")
+    places = pack_pieces(pieces.select("_piece", "length"), capacity, partition_pieces=partition_pieces)
+    return pieces.join(places.drop("length"), "_piece").drop("_piece")

@@ -1,5 +1,3 @@
-import zlib
-
 import numpy as np
 import pytest
 from corpora import corpus
@@ -7,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from mdflow.llm.packing import best_fit, fewest_bins, pack_pieces, token_pieces
+from mdflow.llm.packing import best_fit, fewest_bins, pack_pieces, packed_documents, token_pieces
 from mdflow.llm.tokens import WordEncoder, tokenizer_path
 
 FILE = "word_bpe_49k.json"
@@ -42,14 +40,15 @@ def test_packed_pieces_round_trip(spark, part):
     texts = corpus(4, 120)
     docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string").selectExpr(
         "*", "7 AS offset", "'x' AS piece")
-    rows = pack_pieces(token_pieces(docs, tokenizer_path(FILE), capacity=100), 100, partition_pieces=part).toPandas()
+    rows = packed_documents(docs, tokenizer_path(FILE), capacity=100, partition_pieces=part).toPandas()
     whole = Tokenizer.from_file(tokenizer_path(FILE))
     expected = []
     for key, text in [*enumerate(texts), (0, texts[0])]:
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, 0]
-        expected += [(key, n, at, len(ids[at:at + 100]), zlib.crc32(np.array(ids[at:at + 100], "<u4").tobytes()))
+        expected += [(key, n, at, len(ids[at:at + 100]), np.array(ids[at:at + 100], "<u4").tobytes())
                      for n, at in enumerate(range(0, len(ids), 100))]
-    assert sorted(rows[["doc_id", "piece", "start", "length", "ids_crc32"]].itertuples(index=False, name=None)) == sorted(expected)
+    rows["ids"] = rows["ids"].map(bytes)
+    assert sorted(rows[["doc_id", "piece", "start", "length", "ids"]].itertuples(index=False, name=None)) == sorted(expected)
     for _, one in rows.sort_values("offset").groupby("sequence_id"):
         ends = one["length"].cumsum()
         assert ends.iloc[-1] <= 100 and [0, *ends[:-1]] == one["offset"].tolist()
@@ -59,3 +58,4 @@ def test_packed_pieces_round_trip(spark, part):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack_pieces(token_pieces(docs, tokenizer_path(FILE))).count() == 0
+    assert packed_documents(docs, tokenizer_path(FILE)).count() == 0

@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 
 import pytest
@@ -37,6 +38,7 @@ def test_each_stage_takes_effect(spark, tables):
     assert masked and masked[0].startswith("write to <email> ")
     taken = Counter(texts["source mix"])
     assert set(taken.values()) <= {1, 2} and 2 in taken.values()
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in seen["packing"].collect())
     packed = seen["packing"].groupBy("sequence_id").sum("length").collect()
     assert max(r[1] for r in packed) <= 2048
 
