@@ -16,6 +16,7 @@ from mdflow.llm.tables import corpus_table, saved
 from mdflow.llm.tokens import tokenizer_path
 from mdflow.llm.toxicity import ToxicityModel, draw_labels, score_toxicity, train_toxicity
 from mdflow.llm.url_rules import judge_urls
+from mdflow.llm.whitening import whiten
 from mdflow.llm.winnowing import WORD, compare_with_edits
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -119,3 +120,8 @@ def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = corpus_table(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings projected on their four leading components and scaled to unit variance, with exact distances from the mean."""
+    return whiten(corpus_table(spark, tables_dir, "embeddings"))
