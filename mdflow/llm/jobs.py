@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mdflow.llm.cover_tree import near_vectors
+from mdflow.llm.language import identify_languages, train_languages
 from mdflow.llm.mixture import capped_targets, mix_sources
 from mdflow.llm.packing import packed_documents
 from mdflow.llm.passages import repeated_passages
@@ -125,3 +126,11 @@ def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings projected on their four leading components and scaled to unit variance, with exact distances from the mean."""
     return whiten(corpus_table(spark, tables_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, with a mark on the quarter that the model has not learned from."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    return identify_languages(docs.drop("lang"), train_languages(docs.filter(~held))).select(
+        "doc_id", held.alias("held_out"), "lang_pred", "score")
