@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +14,11 @@ from mdflow.catalog import read_table, table_path, work_path
 from mdflow.functions.render import render_columns
 from mdflow.plans.merges import rekeyed
 from mdflow.plans.transfers import sent_file_rows
+from mdflow.sinks.published import publish_lines, safe_name
 from mdflow.sinks.tables import load_full_refresh, refresh_materialized as refresh, write_version
 
 STATE = ["outbound_file_id", "ready_flag", "generated_filename", "recs_in_file", "status"]
+HISTORY = "outbound_file_id long, run_id long, start_ts timestamp_ntz, end_ts timestamp_ntz, status string, recs_in_file long, err_msg string"
 MASK = "mm-dd-yyyy hh24:mi:ss"
 
 
@@ -32,43 +35,91 @@ def feed_lines(facts: DataFrame, feeds: DataFrame) -> DataFrame:
         "outbound_file_id", F.call_function("array_join", values, mark).alias("value"), unsafe.alias("unsafe"))
 
 
-def run_outbound_feeds(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 1, 1), vendor_cd: str | None = None,
-                       file_type: str | None = None, frequency: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Send every due feed and return the feed table's new state.
+def send_feeds(lines: DataFrame, feeds: DataFrame, directory: str) -> DataFrame:
+    """Write one named file for each of ``feeds`` (outbound_file_id, name, compress) and return (outbound_file_id, lines, cause).
 
-    All feeds are checked in one pass over the facts and written in another, so
-    the cost does not grow with the number of feeds that share a source. A feed
-    with a value that its file could not hold fails alone and stays ready. Each sent feed is a folder
-    ``outbound_file_id=<id>`` of part files.
+    ``lines`` (outbound_file_id, value, unsafe) is computed once, whatever the number of feeds. A feed with an
+    unsafe value, or a name that no file can have, gets no file and a cause; the others are published together.
+    If that fails, all of them get its cause.
+    """
+    spark = lines.sparkSession
+    stored = load_full_refresh(spark, lines, os.path.join(directory, "lines"))
+    counted = stored.groupBy("outbound_file_id").agg(F.count("*").alias("lines"), F.max("unsafe").alias("unsafe"))
+    cause = F.when(~safe_name(F.col("name")), F.concat(F.lit("no file can have the name "), F.coalesce("name", F.lit("NULL")))).when(
+        F.col("unsafe"), "a value holds a line break or the delimiter")
+    checked = feeds.join(counted, "outbound_file_id", "left").select(
+        "outbound_file_id", "name", "compress", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), cause.alias("cause"))
+    checked = load_full_refresh(spark, checked, os.path.join(directory, "checked"))
+    failure = None
+    try:
+        publish_lines(stored.select(F.col("outbound_file_id").alias("key"), "value"),
+                      checked.filter("cause IS NULL").select(F.col("outbound_file_id").alias("key"), "name", "compress"), os.path.join(directory, "files"))
+    except (PySparkException, OSError) as error:
+        failure = str(error)[:1000] or type(error).__name__
+    return checked.select("outbound_file_id", "lines", F.coalesce("cause", F.lit(failure).cast("string")).alias("cause"))
+
+
+def run_feeds(facts: DataFrame, feeds: DataFrame, run: str, run_date: dt.date = dt.date(2025, 1, 1), vendor_cd: str | None = None,
+              file_type: str | None = None, frequency: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Send the due ``feeds``; the feed table as it is then, and (outbound_file_id, start_ts, end_ts, lines, cause) of those sent or failed.
+
+    All feeds are sent in one pass over the facts, so they share their start and end.
     """
-    run = out_dir or work_path(spark, "outbound_feeds")
-    table = os.path.join(run, "outbound_feeds")
-    feeds = spark.read.parquet(table_path(tables_dir, "outbound_feeds"))
+    spark, table = facts.sparkSession, os.path.join(run, "outbound_feeds")
     due = (F.col("active_flag") == "Y") & (F.col("ready_flag") == "Y")
     for column, wanted in (("vendor_cd", vendor_cd), ("file_type", file_type), ("frequency", frequency)):
         if wanted is not None:
             due = due & (F.col(column) == wanted.upper())
     feeds = feeds.withColumn("_due", F.coalesce(due, F.lit(False)))
     write_version(spark, feeds.withColumn("status", F.when(F.col("_due"), "RUNNING").otherwise(F.col("status"))).drop("_due"), table)
-    started = dt.datetime.now()
-    lines = feed_lines(read_table(spark, tables_dir, "encounter_facts"), feeds.filter("_due"))
-    checked = lines.groupBy("outbound_file_id").agg(F.count("*").alias("_lines"), F.max("unsafe").alias("_unsafe"))
-    checked = load_full_refresh(spark, checked, os.path.join(run, "checked"))
-    sound = checked.filter("NOT _unsafe").select("outbound_file_id")
-    for flag, compression in (("Y", "gzip"), ("N", "none")):
-        chosen = feeds.filter(F.col("_due") & (F.coalesce("compress_flag", F.lit("N")) == flag)).join(sound, "outbound_file_id", "left_semi")
-        feed_lines(read_table(spark, tables_dir, "encounter_facts"), chosen).select("outbound_file_id", "value").write.option(
-            "compression", compression).partitionBy("outbound_file_id").text(os.path.join(run, "files", compression))
-    sent = F.col("_due") & ~F.coalesce("_unsafe", F.lit(False))
     day = F.date_format(F.coalesce("thru_dt", "extract_dt", F.lit(run_date)), "yyyyMMdd")
-    state = feeds.join(checked, "outbound_file_id", "left").withColumns({
-        "ready_flag": F.when(sent, "N").otherwise(F.col("ready_flag")),
-        "generated_filename": F.when(sent, F.replace("filename_spec", F.lit("YYYYMMDD"), day)).otherwise(F.col("generated_filename")),
-        "recs_in_file": F.when(sent, F.coalesce("_lines", F.lit(0))).otherwise(F.col("recs_in_file")),
-        "status": F.when(sent, "COMPLETED").when(F.col("_due"), "FAILED").otherwise(F.col("status")),
-        "start_transfer_tm": F.when(F.col("_due"), F.lit(started).cast("timestamp_ntz")),
-        "end_transfer_tm": F.when(F.col("_due"), F.lit(dt.datetime.now()).cast("timestamp_ntz"))}).drop("_due", "_lines", "_unsafe")
-    return load_full_refresh(spark, state, table).select(*STATE)
+    named = feeds.filter("_due").withColumn("name", F.replace("filename_spec", F.lit("YYYYMMDD"), day))
+    started = dt.datetime.now()
+    sent = send_feeds(feed_lines(facts, named), named.select("outbound_file_id", "name", F.col("compress_flag").eqNullSafe("Y").alias("compress")), run)
+    stamp = lambda t: F.lit(t).cast("timestamp_ntz")
+    log = load_full_refresh(spark, sent.select(
+        "outbound_file_id", stamp(started).alias("start_ts"), stamp(dt.datetime.now()).alias("end_ts"), "lines", "cause"), os.path.join(run, "log"))
+    done = F.col("_due") & F.col("cause").isNull()
+    state = feeds.drop("start_transfer_tm", "end_transfer_tm").join(log, "outbound_file_id", "left").withColumns({
+        "ready_flag": F.when(done, "N").otherwise(F.col("ready_flag")),
+        "generated_filename": F.when(done, F.replace("filename_spec", F.lit("YYYYMMDD"), day)).otherwise(F.col("generated_filename")),
+        "recs_in_file": F.when(done, F.col("lines")).otherwise(F.col("recs_in_file")),
+        "status": F.when(done, "COMPLETED").when(F.col("_due"), "FAILED").otherwise(F.col("status")),
+        "start_transfer_tm": F.col("start_ts"), "end_transfer_tm": F.col("end_ts")}).drop("_due", "start_ts", "end_ts", "lines", "cause")
+    return load_full_refresh(spark, state, table), log
+
+
+def run_outbound_feeds(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 1, 1), vendor_cd: str | None = None,
+                       file_type: str | None = None, frequency: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Send every due feed and return the feed table with its new state.
+
+    Each sent feed is one file under its generated name, empty if no fact belongs to it. A feed
+    with a value that its file could not hold fails alone and stays ready.
+    """
+    facts, feeds = read_table(spark, tables_dir, "encounter_facts"), spark.read.parquet(table_path(tables_dir, "outbound_feeds"))
+    state, _ = run_feeds(facts, feeds, out_dir or work_path(spark, "outbound_feeds"), run_date, vendor_cd, file_type, frequency)
+    return state.select(*STATE)
+
+
+#: One run for each frequency, and one for whatever is still due.
+DEFAULT_RUNS = ({"frequency": "DAILY"}, {"frequency": "WEEKLY"}, {"frequency": "MONTHLY"}, {})
+
+
+def feed_run_history(spark: SparkSession, tables_dir: str, runs: Sequence[dict] = DEFAULT_RUNS, out_dir: str | None = None) -> DataFrame:
+    """One row for each run and feed due in it: when it was sent, how many lines, or why it failed.
+
+    Each of ``runs`` holds the arguments of one run, which starts from the feed table that the one before
+    it left. Its rows are added to the stored history, and earlier ones stay as they are.
+    """
+    out = out_dir or work_path(spark, "feed_runs")
+    history = os.path.join(out, "history")
+    facts, feeds = read_table(spark, tables_dir, "encounter_facts"), spark.read.parquet(table_path(tables_dir, "outbound_feeds"))
+    for number, arguments in enumerate(runs, 1):
+        feeds, log = run_feeds(facts, feeds, os.path.join(out, f"run-{number}"), **arguments)
+        log.select("outbound_file_id", F.lit(number).cast("long").alias("run_id"), "start_ts", "end_ts",
+                   F.when(F.col("cause").isNull(), "COMPLETED").otherwise("FAILED").alias("status"),
+                   F.when(F.col("cause").isNull(), F.col("lines")).alias("recs_in_file"), F.col("cause").alias("err_msg")).write.mode("append").parquet(history)
+    return spark.read.schema(HISTORY).parquet(history) if runs else spark.createDataFrame([], HISTORY)
 
 
 def log_sent_files(spark: SparkSession, tables_dir: str, day: dt.date | None = None, log_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from mdflow.functions.text import replace_literal, strip_line_breaks
 from mdflow.operators.relational import balanced_buckets as balance
 from mdflow.operators.relational import bucket_bounds as bounds
 from mdflow.sinks.files import export_typed_snapshot as typed_snapshot
-from mdflow.sinks.files import read_binary_files, write_row_files
+from mdflow.sinks.published import publish_contents
 from mdflow.sinks.text import delimited_lines, write_lines
 from mdflow.plans.transfers import transfer_rows
 from mdflow.sources import flat
@@ -244,18 +244,13 @@ def number_file_lines(spark: SparkSession, tables_dir: str, directory: str = CAL
 def export_lob_files(spark: SparkSession, tables_dir: str, directory: str | None = None,
                      suffix_ts: dt.datetime | None = None, key: int | None = None) -> DataFrame:
     """Write each selected file's bytes to its own file and read them back."""
-    target = directory or work_path(spark, "lob_files")
     files = _files(spark, tables_dir)
     if key is not None:
         files = files.filter(F.col("file_id") == key)
     suffix = "_" + suffix_ts.strftime("%Y%m%d%H%M%S") if suffix_ts else ""
-    named = files.select("file_id", F.concat(F.col("file_name"), F.lit(suffix)).alias("written_name"), "content")
-    manifest = write_row_files(named, target, "written_name", "content")
-    manifest.write.mode("overwrite").parquet(target + "_manifest")
-    back = read_binary_files(spark, target)
-    return named.select("file_id", "written_name").join(
-        back.withColumnRenamed("file_name", "written_name"), "written_name", "left").select(
-        "file_id", "written_name", "bytes")
+    named = files.select("file_id", F.concat(F.col("file_name"), F.lit(suffix)).alias("name"), "content")
+    written = publish_contents(named, directory or work_path(spark, "lob_files"), "file_id", "name", "content")
+    return written.contents().select(F.col("key").alias("file_id"), F.col("name").alias("written_name"), "bytes")
 
 
 def export_typed_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -276,16 +271,11 @@ def export_compressed(spark: SparkSession, tables_dir: str, out_dir: str | None
                 compression="gzip")
     files = _files(spark, tables_dir).filter(
         ~F.col("file_name").endswith(".gz") & ~F.col("file_name").startswith("archive"))
-    named = files.select(F.concat("file_name", F.lit(".gz")).alias("gz_name"), "content")
-    copies_dir = os.path.join(run, "files")
-    write_row_files(named, copies_dir, "gz_name", "content", gzip_content=True).write.parquet(
-        os.path.join(run, "files_manifest"))
+    named = files.select("file_id", F.concat("file_name", F.lit(".gz")).alias("name"), "content")
+    written = publish_contents(named, os.path.join(run, "files"), "file_id", "name", "content", compress=True)
     part1 = read_lines(spark, extract_dir, line_sep="\n").select(F.lit("contacts").alias("source"), "line")
-    gz = read_binary_files(spark, copies_dir, "*.gz")
-    decoded = gz.select(F.regexp_replace("file_name", r"\.gz$", "").alias("source"),
-                        file_text(F.col("file_name"), F.col("bytes")).alias("text"))
-    part2 = split_lines(decoded).select("source", "line")
-    return part1.unionByName(part2)
+    decoded = written.contents().select(F.regexp_replace("name", r"\.gz$", "").alias("source"), file_text(F.col("name"), F.col("bytes")).alias("text"))
+    return part1.unionByName(split_lines(decoded, keep_cr=True).select("source", "line"))
 
 
 def balanced_buckets(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:

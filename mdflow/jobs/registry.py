@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdflow.catalog import REGISTRY_FIELDS, SCHEMAS, read_table, shared_dir, work_path
-from mdflow.functions.dates import dated_name, format_value
+from mdflow.functions.dates import format_value
 from mdflow.functions.ids import decrypt_deterministic, encrypt_deterministic, stable_id
 from mdflow.functions.text import token
+from mdflow.jobs.feeds import feed_lines, send_feeds
 from mdflow.jobs.person import _dim
 from mdflow.plans import registry as R
 from mdflow.plans.matching import best_matches
@@ -21,7 +21,7 @@ from mdflow.sinks.tables import load_full_refresh, read_current, read_history, w
 from mdflow.sinks.text import delimited_lines, export_lines as write_ordered
 from mdflow.sinks.text import export_parallel_manifest as parallel_manifest
 from mdflow.sinks.text import export_with_layout as write_with_layout
-from mdflow.sinks.text import numbered_lines, read_with_layout, write_lines
+from mdflow.sinks.text import numbered_lines, read_with_layout
 
 SNAPSHOT_SCHEMA = SCHEMAS["registry_snapshots"]
 
@@ -246,40 +246,28 @@ DEFAULT_FEEDS = [
     (4, "SRC4", "src4_enc_YYYYMMDD.dat", "|", False, True, dt.date(2024, 12, 31), None, False),
     (5, "SRC5", "src5_enc_YYYYMMDD.txt", "\t", True, True, dt.date(2024, 12, 30), None, True),
 ]
-FEED_STATUS_SCHEMA = ("outbound_file_id long, generated_filename string, recs_in_file long, status string, "
-                      "start_transfer_tm timestamp_ntz, end_transfer_tm timestamp_ntz, cause string")
+FEED = ("outbound_file_id long, source_system_cd string, filename_spec string, delimiter string, active boolean, ready boolean, "
+        "extract_dt date, thru_dt date, compress boolean")
 
 
 def vendor_feeds(spark: SparkSession, tables_dir: str, feeds: list[tuple] | None = None,
                  out_dir: str | None = None) -> DataFrame:
-    """Write each active, ready feed's dated extract and record its name, count and status.
+    """Write each active, ready feed's extract under its dated name and record name, count and status.
 
-    The count is of the lines actually written. A feed whose file cannot be
+    All extracts are written in one pass over the facts. A feed whose file cannot be
     written, for one because a value holds its separator, is marked FAILED with
-    the cause, and the others still run; feeds not active or not ready give no
+    the cause, and the others are sent; feeds not active or not ready give no
     row and keep their state.
     """
-    feeds = DEFAULT_FEEDS if feeds is None else feeds
     run = out_dir or work_path(spark, "vendor_feeds")
-    facts = _facts(spark, tables_dir)
-    status = []
-    for fid, source, spec, sep, active, ready, extract_dt, thru_dt, compress in feeds:
-        if not (active and ready):
-            continue
-        name = dated_name(spec, thru_dt, extract_dt) + (".gz" if compress else "")
-        target = os.path.join(run, name)
-        start = dt.datetime.now()
-        try:
-            rows = facts.filter(F.col("source_system_cd") == source)
-            line = delimited_lines(rows, sep, date_mask="mm-dd-yyyy hh24:mi:ss",
-                                   ts_mask="mm-dd-yyyy hh24:mi:ss")
-            write_lines(spark, rows.select(line.alias("value")), target, compression="gzip" if compress else None)
-            count = spark.read.text(target).count()
-            state = "COMPLETED"
-            cause = None
-        except PySparkException as error:
-            count, state, cause = 0, "FAILED", str(error)[:1000]
-        status.append((fid, name, count, state, start, dt.datetime.now(), cause))
-    result = spark.createDataFrame(status, FEED_STATUS_SCHEMA)
-    write_version(spark, result, os.path.join(run, "_feed_status"))
-    return result.select("outbound_file_id", "generated_filename", "recs_in_file", "status")
+    name = F.concat(F.replace("filename_spec", F.lit("YYYYMMDD"), F.date_format(F.coalesce("thru_dt", "extract_dt"), "yyyyMMdd")),
+                    F.when(F.col("compress"), ".gz").otherwise(""))
+    ready = spark.createDataFrame(DEFAULT_FEEDS if feeds is None else feeds, FEED).filter("active AND ready").withColumn("name", name)
+    undated = ready.withColumns({c: F.lit(None).cast("date") for c in ("extract_dt", "thru_dt")})
+    started = dt.datetime.now()
+    sent = send_feeds(feed_lines(_facts(spark, tables_dir), undated), ready.select("outbound_file_id", "name", "compress"), run)
+    status = sent.join(ready, "outbound_file_id").select(
+        "outbound_file_id", F.col("name").alias("generated_filename"), F.when(F.col("cause").isNull(), F.col("lines")).otherwise(0).alias("recs_in_file"),
+        F.when(F.col("cause").isNull(), "COMPLETED").otherwise("FAILED").alias("status"), F.lit(started).cast("timestamp_ntz").alias("start_transfer_tm"),
+        F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("end_transfer_tm"), "cause")
+    return load_full_refresh(spark, status, os.path.join(run, "feed_status")).select("outbound_file_id", "generated_filename", "recs_in_file", "status")

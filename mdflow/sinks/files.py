@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
+def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a path or uri, and the path on it."""
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
@@ -34,7 +34,7 @@ def write_row_files(df: DataFrame, directory: str, name_col: str, content_col: s
     """
 
     def write(batches):
-        store, target = _file_system(directory)
+        store, target = file_system(directory)
         store.create_dir(target, recursive=True)
         for pdf in batches:
             sizes = []

@@ -68,3 +68,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def qualified(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder in one step; an existing target is an error."""
+    fs, p = _fs(spark, source)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(to) or not fs.rename(p, to):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder, if it is there. Callers pass only what they have made themselves in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and not fs.delete(p, True):
+        raise OSError(f"could not remove {path}")

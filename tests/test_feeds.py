@@ -1,6 +1,9 @@
 import datetime as dt
+import glob
+import gzip
 import os
 import random
+from pathlib import Path
 
 import pytest
 
@@ -30,7 +33,7 @@ def tables(spark, tmp_path):
     f = lambda i, source, active="Y", ready="Y", mark="|", gz="N", first=None, last=None, vendor="V": (
         i, vendor, None, "DAILY", active, ready, source, "f_YYYYMMDD.txt", mark, gz, first, last, "old", 7, "COMPLETED")
     rows = [f(1, "A", first=day(2), last=day(2), gz="Y"), f(2, "A", first=day(2)), f(3, "B"), f(4, "B", mark=","), f(5, "A", ready="N"),
-            f(6, "A", active=None), f(7, "none"), f(8, "A", vendor="W")]
+            f(6, "A", active=None), f(7, "none", gz="Y"), f(8, "A", vendor="W"), f(9, "none", gz="?")]
     spark.createDataFrame(rows, FEED).write.parquet(str(tmp_path / "outbound_feeds.parquet"))
     return str(tmp_path)
 
@@ -41,9 +44,28 @@ def test_due_feeds_are_sent_and_the_others_keep_their_state(spark, tables, tmp_p
     assert got == {
         1: ("N", "f_20240502.txt", 2, "COMPLETED"), 2: ("N", "f_20240502.txt", 3, "COMPLETED"), 3: ("Y", "old", 7, "FAILED"),
         4: ("N", "f_20240601.txt", 1, "COMPLETED"), 5: ("N", "old", 7, "COMPLETED"), 6: ("Y", "old", 7, "COMPLETED"),
-        7: ("N", "f_20240601.txt", 0, "COMPLETED"), 8: ("Y", "old", 7, "COMPLETED")}
-    lines = [r.value for r in spark.read.text(os.path.join(out, "files", "gzip", "outbound_file_id=1")).collect()]
-    assert lines == ["A|||x" + "|" * 15 + "05-02-2024 23:59:00|"] * 2
+        7: ("N", "f_20240601.txt", 0, "COMPLETED"), 8: ("Y", "old", 7, "COMPLETED"), 9: ("N", "f_20240601.txt", 0, "COMPLETED")}
+    (export,) = glob.glob(os.path.join(out, "files", "*"))
+    written = {os.path.relpath(p, export): Path(p).read_bytes() for p in glob.glob(os.path.join(export, "[0-9]*", "*"))}
+    assert written.keys() == {"1/f_20240502.txt", "2/f_20240502.txt", "4/f_20240601.txt", "7/f_20240601.txt", "9/f_20240601.txt"}
+    assert gzip.decompress(written["1/f_20240502.txt"]).decode() == ("A|||x" + "|" * 15 + "05-02-2024 23:59:00|\n") * 2
+    assert written["2/f_20240502.txt"].count(b"\n") == 3 and gzip.decompress(written["7/f_20240601.txt"]) == written["9/f_20240601.txt"] == b""
+
+
+def test_history_has_each_run_of_a_feed(spark, tables, tmp_path):
+    runs = [{"vendor_cd": "v", "frequency": "weekly"}, {"vendor_cd": "v"}, {}]
+    got = feeds.feed_run_history(spark, tables, runs, str(tmp_path / "runs")).collect()
+    assert {(r.outbound_file_id, r.run_id): (r.status, r.recs_in_file) for r in got} == {
+        (1, 2): ("COMPLETED", 2), (2, 2): ("COMPLETED", 3), (3, 2): ("FAILED", None), (4, 2): ("COMPLETED", 1), (7, 2): ("COMPLETED", 0),
+        (9, 2): ("COMPLETED", 0), (3, 3): ("FAILED", None), (8, 3): ("COMPLETED", 4)}
+    assert all(r.start_ts <= r.end_ts and bool(r.err_msg) == (r.status == "FAILED") for r in got)
+
+
+def test_a_feed_that_no_file_can_be_named_for_fails_alone(spark, tables, tmp_path):
+    lines = spark.createDataFrame([(1, "a", False), (2, "b", False), (3, "c", True)], "outbound_file_id long, value string, unsafe boolean")
+    names = spark.createDataFrame([(1, "../x", False), (2, "good name %41.txt", False), (3, "c", False), (4, None, True)], "outbound_file_id long, name string, compress boolean")
+    got = {r.outbound_file_id: (r.lines, r.cause is None) for r in feeds.send_feeds(lines, names, str(tmp_path / "sent")).collect()}
+    assert got == {1: (1, False), 2: (1, True), 3: (1, False), 4: (0, False)}
 
 
 def plain_current(merges, start):

@@ -116,12 +116,10 @@ def test_lob_files_and_compressed_round_trip(spark, tables):
     assert all(bytes(r.bytes) == by_name[r.written_name] for r in got)
     lines = rows(jobs.export_compressed(spark, tables))
     want = Counter()
-    # A name delivered twice is written once: the copies land on the same file.
-    written = {f["file_name"]: f for f in fs
-               if not f["file_name"].endswith(".gz") and not f["file_name"].startswith("archive")}
-    for name, f in written.items():
-        for line in ref.lines_of(ref.text_of(f)):
-            want[(name, line)] += 1
+    for f in fs:
+        if not f["file_name"].endswith(".gz") and not f["file_name"].startswith("archive"):
+            *lines_, rest = ref.text_of(f).split("\n")
+            want.update((f["file_name"], line) for line in [*lines_, *[rest] * (rest != "")])
     contacts = rows(text.export_delimited(spark, tables))
     for (line,), n in contacts.items():
         want[("contacts", line)] += n

@@ -172,7 +172,7 @@ def test_vendor_feeds_count_written_lines(spark, small):
     assert got[1].recs_in_file == facts["SRC1"] and got[1].generated_filename == "src1_enc_20241231.txt"
     assert got[2].generated_filename == "src2_enc_20241215.txt.gz" and got[2].status == "COMPLETED"
     assert got[5].recs_in_file == facts["SRC5"]
-    with gzip.open(next(p for p in __import__("glob").glob(os.path.join(out, "f", "src2_enc_20241215.txt.gz", "*.gz")))) as fh:
+    with gzip.open(next(p for p in __import__("glob").glob(os.path.join(out, "f", "files", "export-*", "2", "src2_enc_20241215.txt.gz")))) as fh:
         assert fh.readline().count(b",") >= 19
 
 
