@@ -14,6 +14,9 @@ still examined exactly once, so no pair is dropped or capped.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,11 +115,17 @@ def duplicate_scores(dim_with_ids: DataFrame, tiers=TIERS, weights: dict[str, in
     are equal and non-NULL on both sides. No threshold is applied.
     """
     weights = weights or SCORE_WEIGHTS
-    fields = list(weights)
-    scored = [block_pairs(dim_with_ids, parts, fields, block_rows)
+    fields = list(dict.fromkeys([*weights, *(p for parts in tiers for p in parts)]))
+
+    def shared(parts: tuple[str, ...]) -> Column:
+        return reduce(and_, [F.coalesce(F.col(f"l.{p}") == F.col(f"r.{p}"), F.lit(False)) for p in parts])
+
+    # Two rows that share several tiers are paired in the first of them only.
+    first = lambda tier: reduce(and_, [~shared(earlier) for earlier in tiers[:tier]], F.lit(True))
+    scored = [block_pairs(dim_with_ids, parts, fields, block_rows).filter(first(tier))
               .select(F.col("l.ent_id").alias("ent_id_a"), F.col("r.ent_id").alias("ent_id_b"),
                       _score(weights).alias("score"))
-              for parts in tiers]
+              for tier, parts in enumerate(tiers)]
     return union_all(scored).groupBy("ent_id_a", "ent_id_b").agg(F.max("score").alias("score"))
 
 

@@ -12,9 +12,9 @@ rows, which is exact whatever the batching or arrival order.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mdflow.catalog import REGISTRY_FIELDS, SCHEMAS, work_path
-from mdflow.operators.relational import keep_first
 from mdflow.operators.sessions import SESSION_COLUMNS, SESSION_KEYS, SYSTEM_USERS
 from mdflow.sources import flat
 from mdflow.plans.transfers import transfer_rows
@@ -156,60 +155,57 @@ SESSION_UPDATE_SCHEMA = T.StructType([
     T.StructField("host", T.StringType()), T.StructField("ip_address", T.StringType()),
     T.StructField("terminal", T.StringType()), T.StructField("module", T.StringType()),
     T.StructField("version", T.LongType())])
-_EVENT_FIELDS = ["event_id", "event_kind", "event_ts", "host", "ip_address", "terminal", "module"]
+_ATTRIBUTES = ["logon_ts", "host", "ip_address", "terminal", "module"]
+SESSION_STATE = "logon_ids binary, logon_times binary, logoff_times binary, version long"
+OPEN = np.iinfo(np.int64).min
 
 
-def _pair_key_events(events: pd.DataFrame) -> pd.DataFrame:
-    """Logon rows of one session key with the time of the logoff that closed each."""
-    ev = events.sort_values("event_ts", kind="stable")
-    logons = ev[ev["event_kind"] == "LOGON"]
-    closes: dict = {}
-    for ts in ev.loc[ev["event_kind"] == "LOGOFF", "event_ts"]:
-        earlier = logons.loc[logons["event_ts"] <= ts, "event_ts"]
-        if len(earlier):
-            target = earlier.max()
-            closes[target] = max(closes.get(target, ts), ts)
-    out = logons.copy()
-    out["logoff_ts"] = out["event_ts"].map(closes)
-    return out
+def closing_times(logons: np.ndarray, logoffs: np.ndarray) -> np.ndarray:
+    """The last logoff from each of the sorted logon times up to the next later one, or OPEN."""
+    after = np.append(logons, np.iinfo(np.int64).max)[np.searchsorted(logons, logons, "right")]
+    last = np.append(OPEN, logoffs)[np.searchsorted(logoffs, after, "left")]
+    return np.where(last >= logons, last, OPEN)
 
 
 def _session_state(key, batches, state):
-    session_id, db_user, os_user = key
-    known = {} if not state.exists else {e["event_id"]: e for e in json.loads(state.get[0])}
-    for pdf in batches:
-        for rec in pdf[_EVENT_FIELDS].to_dict("records"):
-            rec["event_ts"] = pd.Timestamp(rec["event_ts"]).isoformat()
-            known[int(rec["event_id"])] = rec
-    version = (state.get[1] if state.exists else 0) + 1
-    state.update((json.dumps(list(known.values())), version))
-    events = pd.DataFrame(list(known.values()))
-    events["event_ts"] = pd.to_datetime(events["event_ts"])
-    paired = _pair_key_events(events)
-    yield pd.DataFrame({
-        "event_id": paired["event_id"].astype("int64"), "session_id": session_id, "db_user": db_user,
-        "os_user": os_user, "logon_ts": paired["event_ts"], "logoff_ts": paired["logoff_ts"],
-        "host": paired["host"], "ip_address": paired["ip_address"], "terminal": paired["terminal"],
-        "module": paired["module"], "version": version})
+    """Add a batch to one session's state: which logons it has and when, and the times of its logoffs."""
+    ids, logons, logoffs = (np.frombuffer(b, np.int64) for b in state.get[:3]) if state.exists else (np.empty(0, np.int64),) * 3
+    version = state.get[3] + 1 if state.exists else 1
+    events = pd.concat(batches, ignore_index=True)
+    events["at"] = events["event_ts"].to_numpy("datetime64[us]").astype(np.int64)
+    is_logon = events["event_kind"] == "LOGON"
+    new = events[is_logon & ~events["event_id"].isin(ids)].drop_duplicates("event_id")  # others were delivered before
+    before = pd.Series(closing_times(logons, logoffs), ids)
+    times, ids = np.append(logons, new["at"]), np.append(ids, new["event_id"])
+    order = np.argsort(times, kind="stable")
+    logons, ids = times[order], ids[order]
+    logoffs = np.union1d(logoffs, events.loc[events["event_kind"] == "LOGOFF", "at"]).astype(np.int64)
+    state.update((ids.tobytes(), logons.tobytes(), logoffs.tobytes(), version))
+    after = pd.Series(closing_times(logons, logoffs), ids)
+    changed = after[~after.index.isin(before.index) | (after != before.reindex(after.index, fill_value=OPEN))]
+    rows = new.rename(columns={"event_ts": "logon_ts"}).set_index("event_id")[_ATTRIBUTES].reindex(changed.index)
+    closed = changed.to_numpy().astype("datetime64[us]")  # OPEN is the same number as no time
+    rows = rows.assign(event_id=changed.index, session_id=key[0], db_user=key[1], os_user=key[2], logoff_ts=closed, version=version)
+    yield rows[SESSION_UPDATE_SCHEMA.fieldNames()].reset_index(drop=True)
 
 
 def session_updates(events: DataFrame, excluded=SYSTEM_USERS) -> DataFrame:
-    """Versioned session rows for every session key touched by a batch of events.
+    """What a batch of events changes: each new session, and each one whose end is another now.
 
-    State per (session, database user, OS user) holds that key's distinct
-    events; each batch re-pairs the key's full history, so late and
-    out-of-order events give the same rows as the batch pairing.
+    State per (session, database user, OS user) is the number and time of each logon and the times of
+    the logoffs, so an event that comes late still finds the sessions it ends or splits. Only a new
+    session's row has its logon time and origin; later rows bring its end.
     """
     kept = events.filter(~F.col("db_user").isin(list(excluded))) if excluded else events
     return kept.groupBy(*SESSION_KEYS).applyInPandasWithState(
-        _session_state, SESSION_UPDATE_SCHEMA, "events string, version long", "append",
-        GroupStateTimeout.NoTimeout)
+        _session_state, SESSION_UPDATE_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def current_sessions(updates: DataFrame) -> DataFrame:
-    """The newest version of each session row in an update log."""
-    latest = keep_first(updates, ["event_id"], [-F.col("version")])
-    return latest.select(*SESSION_COLUMNS)
+    """Each session of an update log with its origin and its newest end."""
+    origin = F.max(F.when(F.col("logon_ts").isNotNull(), F.struct(*_ATTRIBUTES))).alias("_origin")
+    ended = F.max_by("logoff_ts", "version").alias("logoff_ts")
+    return updates.groupBy("event_id", *SESSION_KEYS).agg(origin, ended).select("*", "_origin.*").select(*SESSION_COLUMNS)
 
 
 def stream_session_audit(spark: SparkSession, tables_dir: str, excluded=SYSTEM_USERS,
