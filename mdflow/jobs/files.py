@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from mdflow.catalog import REGISTRY_FIELDS, SCHEMAS, read_table, work_path
 from mdflow.functions.dates import parse_date, parse_timestamp_or_date_prefix
+from mdflow.functions.tables import register_transforms
 from mdflow.functions.text import replace_literal, strip_line_breaks
 from mdflow.operators.relational import balanced_buckets as balance
 from mdflow.operators.relational import bucket_bounds as bounds
@@ -94,6 +95,28 @@ def scan_calc_files(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return rows.select("file_id", "rec_num", "c1", "c2", "c3", exact_sum("c1", "c2").alias("calc"))
 
 
+#: Rows and exact sum of each calc file.
+CONTROL_TOTALS = """
+SELECT file_id, count(*) AS recs, CAST(sum(calc) AS DECIMAL(38, 10)) AS calc_total
+FROM with_calc(TABLE(SELECT file_id, c1, c2 FROM calc_lines))
+GROUP BY file_id
+"""
+
+
+def run_sql_report(spark: SparkSession, tables_dir: str, statement: str = CONTROL_TOTALS) -> DataFrame:
+    """The result of a caller's SQL text over the loaded lines of the calc files.
+
+    The statement reads them as ``calc_lines`` (file_id, rec_num, c1, c2, c3) and may call the row
+    transforms of :mod:`mdflow.functions.tables` on any table or subselect.
+    """
+    register_transforms(spark)
+    flat.loaded(parse_calc(spark, tables_dir)).select("file_id", "rec_num", "c1", "c2", "c3").createOrReplaceTempView("calc_lines")
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.catalog.dropTempView("calc_lines")
+
+
 def scan_quoted(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed registry rows from quoted comma-separated files; rejects to the bad-record output."""
     run = out_dir or work_path(spark, "scan_quoted")

@@ -17,7 +17,7 @@ from mdflow.jobs.person import _dim
 from mdflow.plans import registry as R
 from mdflow.plans.matching import best_matches
 from mdflow.sinks.tables import load_append_snapshot as append_load
-from mdflow.sinks.tables import load_full_refresh, read_current, read_history, write_version
+from mdflow.sinks.tables import RefreshedTable, load_full_refresh, read_current, read_history, read_versions, write_version
 from mdflow.sinks.text import delimited_lines, export_lines as write_ordered
 from mdflow.sinks.text import export_parallel_manifest as parallel_manifest
 from mdflow.sinks.text import export_with_layout as write_with_layout
@@ -132,6 +132,16 @@ def load_append_snapshot(spark: SparkSession, tables_dir: str, load_dt: dt.datet
     return read_history(spark, history, SNAPSHOT_SCHEMA)
 
 
+def expire_table_versions(spark: SparkSession, tables_dir: str, keep: int = 2, out_dir: str | None = None) -> DataFrame:
+    """Replace a table by each registry load in turn, remove all but its newest ``keep`` versions, and return what is left to read."""
+    snaps, target = _snapshots(spark, tables_dir), out_dir or work_path(spark, "registry_current")
+    table = RefreshedTable(spark, target)
+    for load in reversed(_loads(snaps)):
+        table.replace(R.load_rows(snaps, load))
+    table.expire(keep)
+    return read_versions(spark, target, SNAPSHOT_SCHEMA)
+
+
 def delta_feed(spark: SparkSession, tables_dir: str, load_dt: dt.datetime | None = None,
                out_dir: str | None = None) -> DataFrame:
     """Land the registry files as a new load, keep it in history and export the changes.

@@ -70,6 +70,32 @@ def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
     return lft.join(rgt, [*keys, "_salt"], how).drop("_salt")
 
 
+def both_skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", hot_rows: int = 1_000_000,
+                   salts: int = 32, hot: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Inner or left equi-join that splits keys that are hot on either side.
+
+    Rows of a hot key are dealt to ``salts`` parts of their own side, and copied once
+    for each part of the other side, so every pair still meets exactly once. In a left
+    join, a copy that meets nothing in its part is dropped if its key is hot on the
+    right: such a key has rows there, and the row's other copies meet them.
+    ``hot`` may pass the hot keys of both sides, where they are known for less than a
+    count over the sides; those of the right side must occur there.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"cannot split both sides of a {how} join")
+    marked = [h.withColumn(f"_hot{side}", F.lit(True)) for side, h in enumerate(hot or [hot_keys(df, keys, hot_rows) for df in (left, right)])]
+    known = marked[0].join(marked[1], keys, "full")
+    spread = F.sequence(F.lit(0), F.lit(salts - 1))
+
+    def dealt(df: DataFrame, side: int) -> DataFrame:
+        own = F.when(F.col(f"_hot{side}"), F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int")).otherwise(0)
+        copies = F.when(F.col(f"_hot{1 - side}"), spread).otherwise(F.array(F.lit(0)))
+        return df.join(known, keys, "left").withColumn(f"_salt{side}", own).withColumn(f"_salt{1 - side}", F.explode(copies)).drop("_hot0")
+
+    joined = dealt(left, 0).join(dealt(right, 1).drop("_hot1").withColumn("_met", F.lit(True)), [*keys, "_salt0", "_salt1"], how)
+    return joined.filter(F.col("_met").isNotNull() | F.col("_hot1").isNull()).drop("_salt0", "_salt1", "_hot1", "_met")
+
+
 def asc_nulls_last_key(c: Column) -> list[Column]:
     """Struct fields that sort a column ascending with NULLs last under ``min``."""
     return [c.isNull(), c]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mdflow.functions.text import blank_to_null
 from mdflow.operators.junk import junk_flags
 from mdflow.operators.projection import first_present
-from mdflow.operators.relational import keep_first, pivot_max, pivot_min, skew_join, union_all
+from mdflow.operators.relational import both_skew_join, hot_keys, keep_first, pivot_max, pivot_min, skew_join, union_all
 
 # Assigning authorities of the identifier systems kept in the master.
 SSN_AUTHORITY = 100
@@ -58,7 +58,8 @@ def current_addresses(addresses: DataFrame, addr_type: str = "Home", current: in
     return addresses.filter((F.col("addr_type") == addr_type) & (F.col("current_flag") == current))
 
 
-def current_attributes(persons: DataFrame, names: DataFrame, addresses: DataFrame, current: int = 1) -> DataFrame:
+def current_attributes(persons: DataFrame, names: DataFrame, addresses: DataFrame, current: int = 1,
+                       hot_rows: int = 1_000_000) -> DataFrame:
     """Every entity with its current legal names and current home addresses (left joins).
 
     The type and current tests restrict the joined rows, not the entities, so
@@ -67,7 +68,10 @@ def current_attributes(persons: DataFrame, names: DataFrame, addresses: DataFram
     n = current_names(names, current=current).select("objid", "last_name", "first_name", "middle_name")
     a = current_addresses(addresses, current=current).select("objid", "street", "other_designation", "city",
                                             "state_code_id", "zip")
-    return persons.join(n, "objid", "left").join(a, "objid", "left")
+    # Each entity is one row, but may hold a large share of the names or addresses.
+    many_names, many_homes = (hot_keys(df, ["objid"], hot_rows) for df in (n, a))
+    named = both_skew_join(persons, n, ["objid"], "left", hot=(many_names.limit(0), many_names))
+    return both_skew_join(named, a, ["objid"], "left", hot=(many_names, many_homes))
 
 
 def decode_sex_state(df: DataFrame, codes: DataFrame) -> DataFrame:

@@ -61,6 +61,45 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(version)
 
 
+def read_versions(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All versions that can still be read, in one scan: version, counted from 1, and the columns of ``schema``."""
+    numbers = {fs.read_text(spark, os.path.join(table_dir, p)).strip(): int(p[len(POINTER):]) for p in _pointers(spark, table_dir)}
+    numbered = T.StructType([T.StructField("version", T.IntegerType()), *schema.fields])
+    if not numbers:
+        return spark.createDataFrame([], numbered)
+    rows = spark.read.schema(schema).parquet(*[os.path.join(table_dir, "versions", name) for name in numbers])
+    version = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.element_at(F.split("_metadata.file_path", "/"), -2)]
+    return rows.select(version.alias("version"), *schema.fieldNames())
+
+
+class RefreshedTable:
+    """A table that one run replaces again and again, and that it cleans up behind itself."""
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.spark, self.table_dir = spark, table_dir
+        self._made: dict[str, str] = {}  # pointer and folder of the versions that this object wrote, oldest first
+
+    def replace(self, df: DataFrame) -> None:
+        """Publish ``df`` as the whole content of the table."""
+        folder = write_version(self.spark, df, self.table_dir)
+        self._made[_pointers(self.spark, self.table_dir)[-1]] = folder
+
+    def expire(self, keep: int = 2) -> None:
+        """Remove for good what this object wrote, but for the newest ``keep`` versions of the table.
+
+        A version first loses its pointer and then its data, the oldest one first. So a clean-up that
+        breaks off leaves no version that is listed but damaged, and the next one goes on with it. Kept
+        versions are never touched, and whoever reads one goes on undisturbed.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1")
+        newest = sorted({*_pointers(self.spark, self.table_dir), *self._made})[-keep:]
+        for pointer, folder in [m for m in self._made.items() if m[0] not in newest]:
+            fs.delete(self.spark, os.path.join(self.table_dir, pointer))
+            fs.delete(self.spark, folder)
+            del self._made[pointer]
+
+
 def load_full_refresh(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
     """Replace the table's contents with ``df`` atomically and return the new contents."""
     write_version(spark, df, table_dir)
