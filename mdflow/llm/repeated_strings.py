@@ -17,8 +17,9 @@ positions just behind them start equal shorter strings.
 
 Texts are dealt to shards of a few megabytes, and each shard sends each name
 once, so a passage that a third of all documents share weighs no more than one
-name for each shard. Exact copies of a text are settled by their digest. Strings
-are compared by 64-bit hashes.
+name for each shard. The answer is a bit for each name, in the order in which the
+shard sent them. Exact copies of a text are settled by their digest. Strings
+are compared by hashes of 62 bits.
 """
 
 from __future__ import annotations
@@ -37,29 +38,42 @@ from mdflow.llm.shards import FACTOR, bucket_borders, deal_texts, kept_texts, ro
 PERIOD = 307
 COVER = (0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237, 262)
 SHARD_BYTES = 4 << 20
+PRIMES = ((1 << 31) - 1, (1 << 31) - 19)
 _STEP = 1 << 20
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 @lru_cache(1)
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random number for each byte, the powers of the factor, and those of its inverse."""
-    powers = lambda x: np.cumprod(np.append(np.uint64(1), np.full(_STEP + 4096, x, np.uint64)))
-    of_byte = np.random.default_rng(42).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
-    return of_byte, powers(FACTOR), powers(pow(FACTOR, -1, 1 << 64))
+def _tables() -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each prime: a random number for each byte, the powers of a factor, and those of its inverse."""
+    rng, tables = np.random.default_rng(42), []
+    for prime in PRIMES:
+        factor = int(rng.integers(1 << 20, prime))
+
+        def powers(x: int, prime: int = prime) -> np.ndarray:
+            found = np.ones(1, np.uint64)
+            while len(found) < _STEP + 4097:
+                found = np.concatenate([found, found * np.uint64(pow(x, len(found), prime)) % np.uint64(prime)])
+            return found
+
+        tables.append((prime, rng.integers(1, prime, 256, np.uint64), powers(factor), powers(pow(factor, -1, prime))))
+    return tables
 
 
 def string_names(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the strings of ``length`` bytes (4096 at most) at the ascending positions ``at``."""
-    of_byte, powers, inverse = _tables()
-    names = np.empty(len(at), np.uint64)
+    """Hashes of the strings of ``length`` bytes (4096 at most) at the ascending positions ``at``.
+
+    They are polynomials modulo two primes. Modulo a power of two, some strings of a regular form have the same one.
+    """
+    names = np.zeros(len(at), np.uint64)
     for low in range(0, len(data), _STEP):
         first, last = np.searchsorted(at, [low, low + _STEP])
         if first < last:
-            part = data[low:low + _STEP + length]
-            sums = np.append(np.uint64(0), np.cumsum(of_byte[part] * powers[:len(part)]))
-            places = at[first:last] - low
-            names[first:last] = (sums[places + length] - sums[places]) * inverse[places]
+            part, places = data[low:low + _STEP + length], at[first:last] - low
+            for prime, of_byte, powers, inverse in _tables():
+                modulus = np.uint64(prime)
+                sums = np.append(np.uint64(0), np.cumsum(of_byte[part] * powers[:len(part)] % modulus))
+                names[first:last] = names[first:last] << np.uint64(32) | (sums[places + length] - sums[places]) % modulus * inverse[places] % modulus
     names ^= names >> np.uint64(32)
     return names * np.uint64(FACTOR)
 
@@ -79,15 +93,28 @@ def _again(names: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
 class Shard:
     """The texts of one shard, joined, with what is known so far of their repeated names."""
 
-    def __init__(self, texts: pd.DataFrame, notes: pd.DataFrame, length: int):
-        known = {kind: np.frombuffer(b"".join(part), np.uint64) for kind, part in notes.groupby("kind")["names"]}
-        self.known, self.length = known, length
-        texts = kept_texts(texts, known.get(0, np.empty(0, np.uint64)).tobytes())
+    def __init__(self, texts: pd.DataFrame, notes: pd.DataFrame, length: int, shards: int):
+        self.notes, self.length, self.shards = {kind: list(part) for kind, part in notes.groupby("kind")["names"]}, length, shards
+        texts = kept_texts(texts, b"".join(self.notes.get(0, [])))
         self.rows = texts["row"].to_numpy()
         self.sizes = texts["content"].map(len).to_numpy(np.int64)
         self.data = np.frombuffer(b"".join(texts["content"]), np.uint8)
         self.room = np.repeat(np.cumsum(self.sizes), self.sizes) - np.arange(len(self.data))
 
+    def told(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different ones of ``names``, in order, and where those of each bucket start; one more start closes the last."""
+        names = np.unique(names)
+        return names, np.concatenate([[0], np.searchsorted(names, bucket_borders(self.shards)), [len(names)]]).astype(np.int64)
+
+    def _repeated(self, kind: int, names: np.ndarray) -> np.ndarray:
+        """Which names occur twice here, or, as the answers to ``kind`` say, also in another shard."""
+        sent, starts = self.told(names)
+        elsewhere = np.zeros(len(sent), bool)
+        for answer in self.notes.get(kind, []):
+            low, high = starts[int.from_bytes(answer[:4], "little"):][:2]
+            elsewhere[low:high] = np.unpackbits(np.frombuffer(answer, np.uint8, offset=4), count=high - low)
+        return _again(names, sent[elsewhere])
+
     def sampled(self) -> tuple[np.ndarray, np.ndarray]:
         """Sampled positions and the names there."""
         size = self.length - PERIOD + 1
@@ -100,7 +127,7 @@ class Shard:
         """Starts with a repeated sampled name close behind, and the names of their whole strings."""
         at, names = self.sampled()
         found = np.zeros(len(self.data) + PERIOD + 1, np.int32)
-        found[at[_again(names, self.known.get(1, np.empty(0, np.uint64)))] + 1] = 1
+        found[at[self._repeated(1, names)] + 1] = 1
         before = np.cumsum(found, dtype=np.int32)
         starts = np.flatnonzero((self.room >= self.length) & (before[PERIOD:PERIOD + len(self.data)] > before[:len(self.data)]))
         return starts, string_names(self.data, starts, self.length)
@@ -108,7 +135,7 @@ class Shard:
     def cut(self) -> dict[int, tuple[int, list[dict[str, int]], bytes]]:
         """By row: size, removed spans and what is left of each text that has no copies."""
         starts, names = self.candidates()
-        starts = starts[_again(names, self.known.get(2, np.empty(0, np.uint64)))]
+        starts = starts[self._repeated(2, names)]
         steps = np.zeros(len(self.data) + 1, np.int32)
         steps[starts] += 1
         steps[starts + self.length] -= 1
@@ -120,18 +147,18 @@ class Shard:
             spans = [{"start": s, "end": e} for s, e in zip(borders[::2], borders[1::2], strict=True)]
             found[row] = size, spans, (text[~part] if spans else text).tobytes()
             at += size
-        for row in self.known.get(3, np.empty(0, np.uint64)).view(">i8").tolist():
+        for row in np.frombuffer(b"".join(self.notes.get(3, [])), ">i8").tolist():
             found.pop(row, None)
         return found
 
 
 def _repeated(texts: DataFrame, notes: DataFrame, kind: int, shards: int, length: int) -> DataFrame:
-    """(shard, kind, names): for each shard, those of its names that other shards have too."""
+    """(shard, kind, names): for each shard and bucket, a bit for each of its names that other shards have too."""
 
     def told(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        shard = Shard(left, right, length)
-        names = np.unique((shard.sampled() if kind == 1 else shard.candidates())[1])
-        parts = np.split(names, np.searchsorted(names, bucket_borders(shards)))
+        shard = Shard(left, right, length, shards)
+        names, starts = shard.told((shard.sampled() if kind == 1 else shard.candidates())[1])
+        parts = np.split(names, starts[1:-1])
         return pd.DataFrame([(b, left["shard"].iloc[0], p.tobytes()) for b, p in enumerate(parts) if len(p)],
                             columns=["bucket", "shard", "names"])
 
@@ -139,7 +166,8 @@ def _repeated(texts: DataFrame, notes: DataFrame, kind: int, shards: int, length
         parts = [np.frombuffer(n, np.uint64) for n in bucket["names"]]
         names = np.concatenate(parts)
         again = np.split(_again(names, np.empty(0, np.uint64)), np.cumsum([len(p) for p in parts])[:-1])
-        rows = [(s, kind, p[a].tobytes()) for s, p, a in zip(bucket["shard"], parts, again, strict=True) if a.any()]
+        number = int(bucket["bucket"].iloc[0]).to_bytes(4, "little")
+        rows = [(s, kind, number + np.packbits(a).tobytes()) for s, a in zip(bucket["shard"], again, strict=True) if a.any()]
         return pd.DataFrame(rows, columns=["shard", "kind", "names"])
 
     asked = texts.groupBy("shard").cogroup(notes.groupBy("shard")).applyInPandas(told, "bucket int, shard int, names binary")
@@ -154,6 +182,7 @@ def cut_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text
     repeated row counts as a text, so its strings are removed.
     """
     dealt = deal_texts(docs, key, text, length, shard_bytes)
+    shards = dealt.shards
     # Of exact copies, only one text is read any further.
     notes = dealt.skipped.select("shard", F.lit(0).alias("kind"), "names")
     for kind in (1, 2):
@@ -164,7 +193,7 @@ def cut_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         # Keys stay in Arrow, where null and large ones keep their exact value.
-        found = Shard(left.select(["row", "content"]).to_pandas(), right.to_pandas(), length).cut()
+        found = Shard(left.select(["row", "content"]).to_pandas(), right.to_pandas(), length, shards).cut()
         place = {row: i for i, row in enumerate(left["row"].to_pylist())}
         sizes, spans, kept = zip(*found.values(), strict=True) if found else ((), (), ())
         return pa.table({"key": left["key"].take(pa.array([place[row] for row in found], pa.int64())), "n_bytes": pa.array(sizes, pa.int64()),

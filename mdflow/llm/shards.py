@@ -46,7 +46,8 @@ def deal_texts(docs: DataFrame, key: str, text: str, least_bytes: int, shard_byt
 
 
 def _shard(shards: int) -> Column:
-    return F.pmod(F.col("row"), F.lit(shards)).cast("int").alias("shard")
+    """Another hash than ``row``, so that rows with one number are only mistaken for another if they also share a shard."""
+    return F.pmod(F.xxhash64(F.lit(1), "key", "digest"), F.lit(shards)).cast("int").alias("shard")
 
 
 def rows_by_shard(rows: DataFrame, shards: int) -> DataFrame:

@@ -68,5 +68,14 @@ def test_names_do_not_depend_on_the_place():
     assert len(set(names.tolist())) == 1 and string_names(data, np.array([1]), 400)[0] != names[0]
 
 
+def test_regular_strings_have_names_of_their_own():
+    turn = lambda w: w.translate(bytes.maketrans(b"ab", b"ba"))
+    word = b"a"
+    while len(word) < 2048:
+        word += turn(word)
+    data = np.frombuffer(word + turn(word), np.uint8)
+    assert len(set(string_names(data, np.array([0, 2048]), 2048).tolist())) == 2
+
+
 def test_empty_table(spark):
     assert cut_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
