@@ -19,7 +19,7 @@ Texts are dealt to shards of a few megabytes, and each shard sends each name
 once, so a passage that a third of all documents share weighs no more than one
 name for each shard. The answer is a bit for each name, in the order in which the
 shard sent them. Exact copies of a text are settled by their digest. Strings
-are compared by hashes of 62 bits.
+are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -38,42 +38,46 @@ from mdflow.llm.shards import FACTOR, bucket_borders, deal_texts, kept_texts, ro
 PERIOD = 307
 COVER = (0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237, 262)
 SHARD_BYTES = 4 << 20
-PRIMES = ((1 << 31) - 1, (1 << 31) - 19)
+PRIME = (1 << 31) - 1
 _STEP = 1 << 20
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-@lru_cache(1)
-def _tables() -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each prime: a random number for each byte, the powers of a factor, and those of its inverse."""
-    rng, tables = np.random.default_rng(42), []
-    for prime in PRIMES:
-        factor = int(rng.integers(1 << 20, prime))
+def _powers(factor: int, modulus: int) -> np.ndarray:
+    """1, factor, factor squared and so on; the modulus is under 2 to the 31, or 2 to the 64."""
+    found = np.ones(1, np.uint64)
+    while len(found) < _STEP + 4097:
+        found = np.concatenate([found, found * np.uint64(pow(factor, len(found), modulus))])
+        if modulus < 1 << 64:
+            found %= np.uint64(modulus)
+    return found
 
-        def powers(x: int, prime: int = prime) -> np.ndarray:
-            found = np.ones(1, np.uint64)
-            while len(found) < _STEP + 4097:
-                found = np.concatenate([found, found * np.uint64(pow(x, len(found), prime)) % np.uint64(prime)])
-            return found
 
-        tables.append((prime, rng.integers(1, prime, 256, np.uint64), powers(factor), powers(pow(factor, -1, prime))))
-    return tables
+@lru_cache(1)
+def _tables() -> tuple[np.ndarray, ...]:
+    """A random number for each byte, the powers of the factor and those of its inverse, by either modulus."""
+    of_byte = np.random.default_rng(42).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
+    factors = (FACTOR, 1 << 64), (FACTOR % PRIME, PRIME)
+    return of_byte, of_byte >> np.uint64(33), *(_powers(pow(f, sign, m), m) for f, m in factors for sign in (1, -1))
 
 
 def string_names(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """Hashes of the strings of ``length`` bytes (4096 at most) at the ascending positions ``at``.
 
-    They are polynomials modulo two primes. Modulo a power of two, some strings of a regular form have the same one.
+    They join two polynomials, one with the modulus 2 to the 64, and one with a prime, as
+    the first is the same for some strings of a regular form.
     """
-    names = np.zeros(len(at), np.uint64)
+    of_byte, small, powers, inverse, small_powers, small_inverse = _tables()
+    names, prime = np.empty(len(at), np.uint64), np.uint64(PRIME)
     for low in range(0, len(data), _STEP):
         first, last = np.searchsorted(at, [low, low + _STEP])
         if first < last:
             part, places = data[low:low + _STEP + length], at[first:last] - low
-            for prime, of_byte, powers, inverse in _tables():
-                modulus = np.uint64(prime)
-                sums = np.append(np.uint64(0), np.cumsum(of_byte[part] * powers[:len(part)] % modulus))
-                names[first:last] = names[first:last] << np.uint64(32) | (sums[places + length] - sums[places]) % modulus * inverse[places] % modulus
+            between = lambda terms, places=places: (s := np.append(np.uint64(0), np.cumsum(terms)))[places + length] - s[places]
+            terms = small[part] * small_powers[:len(part)]
+            terms = (terms & prime) + (terms >> np.uint64(31))  # the same modulo the prime, and small enough to add up
+            rest = between(terms) % prime * small_inverse[places] % prime
+            names[first:last] = between(of_byte[part] * powers[:len(part)]) * inverse[places] + rest * np.uint64(FACTOR)
     names ^= names >> np.uint64(32)
     return names * np.uint64(FACTOR)
 
