@@ -48,20 +48,24 @@ def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lines(spark, tables_dir, None, ["file_id"])
 
 
+#: How the lines of each folder's files become typed rows.
+PARSERS = {
+    CALC_DIR: lambda lines: flat.parse_delimited(lines, CALC_SCHEMA, ",", max_lengths=CALC_MAX_LENGTHS),
+    REGISTRY_DIR: lambda lines: flat.parse_quoted(lines, REGISTRY_SCHEMA, ",", date_mask="mm/dd/yyyy", ts_mask="mm-dd-yyyy hh24:mi:ss"),
+    PERSON_LIST_DIR: lambda lines: flat.parse_fixed_width(lines, PERSON_LIST_FIELDS, PERSON_LIST_SKIP),
+}
+
+
 def parse_calc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir, CALC_DIR)
-    return flat.parse_delimited(lines, CALC_SCHEMA, ",", max_lengths=CALC_MAX_LENGTHS)
+    return PARSERS[CALC_DIR](_lines(spark, tables_dir, CALC_DIR))
 
 
 def parse_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir, REGISTRY_DIR)
-    return flat.parse_quoted(lines, REGISTRY_SCHEMA, ",", date_mask="mm/dd/yyyy",
-                             ts_mask="mm-dd-yyyy hh24:mi:ss")
+    return PARSERS[REGISTRY_DIR](_lines(spark, tables_dir, REGISTRY_DIR))
 
 
 def parse_person_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir, PERSON_LIST_DIR, ["file_id", "directory", "file_name"])
-    return flat.parse_fixed_width(lines, PERSON_LIST_FIELDS, PERSON_LIST_SKIP)
+    return PARSERS[PERSON_LIST_DIR](_lines(spark, tables_dir, PERSON_LIST_DIR, ["file_id", "directory", "file_name"]))
 
 
 def _land(spark: SparkSession, parsed: DataFrame, run: str) -> DataFrame:

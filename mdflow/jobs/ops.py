@@ -7,13 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdflow.catalog import SCHEMAS, read_table, work_path
+from mdflow.catalog import SCHEMAS, read_table, table_path, work_path
 from mdflow.jobs.person import _dim
 from mdflow.operators.projection import filter_trailing_days
 from mdflow.operators.relational import assign_surrogate_keys as number_rows
 from mdflow.operators.sessions import session_audit as pair_sessions
 from mdflow.plans import matching as M
-from mdflow.sinks.tables import merge_upsert, read_current, write_version
+from mdflow.sinks.tables import load_full_refresh, merge_upsert, read_current, write_version
 
 PARAM_SCHEMA = SCHEMAS["param_changes"]
 PARAM_KEYS = ["app_schema", "parameter"]
@@ -107,3 +107,9 @@ def cluster_verified_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learn_match_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field-agreement weights estimated from reviewer verdicts on past pairs."""
     return M.learn_match_weights(read_table(spark, tables_dir, "match_reviews"), _dim(spark, tables_dir))
+
+
+def review_worklist(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Work list for reviewers: unsettled pairs of possible duplicates, written as a table; connected pairs share a group."""
+    reviews, merges = read_table(spark, tables_dir, "match_reviews"), spark.read.parquet(table_path(tables_dir, "merge_log"))
+    return load_full_refresh(spark, M.open_pairs(duplicate_scores(spark, tables_dir), reviews, merges), table_dir or work_path(spark, "review_worklist"))

@@ -12,12 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdflow.catalog import read_table, read_tables, shared_dir, work_path
+from mdflow.catalog import read_table, read_tables, shared_dir, table_path, work_path
 from mdflow.functions.dates import format_value
 from mdflow.operators.junk import junk_flags
 from mdflow.operators.projection import filter_optional_params
 from mdflow.operators.relational import keep_first
 from mdflow.plans import person as P
+from mdflow.plans.merges import consolidated
 from mdflow.sinks.tables import load_full_refresh as refresh_table
 from mdflow.sinks.tables import read_current, write_version
 from mdflow.sinks.text import delimited_lines, export_lines
@@ -186,3 +187,10 @@ def load_full_refresh(spark: SparkSession, tables_dir: str, target_dir: str | No
     dim = _dim(spark, tables_dir).select("ent_id", "last_name", "first_name", "birth_date", "target_id")
     return refresh_table(spark, dim, target)
 
+
+
+def consolidate_persons(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One record for each real person: the dimension after all merges of enterprise ids, written as a table."""
+    merges = spark.read.parquet(table_path(tables_dir, "merge_log"))
+    people = consolidated(_dim(spark, tables_dir), merges, P.MASTER_ID_COLUMNS)
+    return refresh_table(spark, people, out_dir or work_path(spark, "persons_consolidated"))

@@ -90,6 +90,17 @@ def reconcile_encounters(spark: SparkSession, tables_dir: str, out_dir: str | No
     return read_current(spark, report_dir, report.schema)
 
 
+def encounters_at_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every encounter with the registry record that was valid when the patient was admitted."""
+    wanted = ["last_name", "first_name", "address1", "address2", "city", "state", "zip", "phone", "valid_from"]
+    delivered = ["source_system_cd", "enc_num", "mrn", "admit_dt", "filename"]
+    local = F.when(F.col("filename").startswith("adt_b_"), F.substring("mrn", 2, 1 << 30)).otherwise(F.col("mrn"))
+    # Rows without a local id get one that nobody has, so that they do not meet in one task.
+    facts = _facts(spark, tables_dir).select(*delivered, F.coalesce(local, F.concat(F.lit("\0"), "enc_num")).alias("_local_id"))
+    history = R.record_history(_snapshots(spark, tables_dir)).select("mrn", *wanted, "valid_to")
+    return R.records_at(facts, history).select(*delivered, *[F.col(f"_record.{c}") for c in wanted])
+
+
 def conform_encounters(spark: SparkSession, tables_dir: str, loaded_by: str = "mdflow",
                        as_of: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Facts conformed to the target layout with source and load stamps."""

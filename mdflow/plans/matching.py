@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from mdflow.catalog import shared_dir
 from mdflow.operators.graph import connected_components
 from mdflow.operators.relational import keep_first, skew_join, union_all, union_priority
+from mdflow.plans.merges import current_ids
 
 # Match tiers in priority order: the fields of each tier's blocking key.
 TIERS = (
@@ -207,3 +208,27 @@ def best_matches(records: DataFrame, people: DataFrame, tiers=TIERS, weights: di
     return rows.join(best, same, "left").select(
         *[F.col(c) for c in records.columns if c not in ("ent_id", "score", "tied")], "_best.ent_id", "_best.score",
         F.coalesce("_best.tied", F.lit(0)).cast("long").alias("tied"))
+
+
+def open_pairs(scores: DataFrame, reviews: DataFrame, merges: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Possible duplicates that no verdict or merge has settled, with their groups.
+
+    Pairs come from ``scores`` (ent_id_a, ent_id_b, score) and from open reviews. Settled are those reviewed as different
+    people, those that confirmed matches put in one cluster, and those that merges lead to one id. ``group_id`` is
+    the least id among all that chains of the remaining pairs connect.
+    """
+    pair = [F.least("ent_id", "match_ent_id").alias("ent_id_a"), F.greatest("ent_id", "match_ent_id").alias("ent_id_b")]
+    reviewed = reviews.filter("ent_id != '' AND match_ent_id != '' AND ent_id != match_ent_id").groupBy(*pair).agg(
+        F.count_if(F.col("verified") == 0).alias("open_reviews"), F.count_if(F.col("verified") == 2).alias("_different"))
+    pairs = scores.filter("ent_id_a != '' AND ent_id_b != ''").join(reviewed, ["ent_id_a", "ent_id_b"], "full").filter(
+        "coalesce(_different, 0) = 0 AND (score IS NOT NULL OR open_reviews > 0)").drop("_different")
+    for same in (verified_clusters(reviews).select("ent_id", F.col("cluster_id").alias("_same")), current_ids(merges).select(F.col("id").alias("ent_id"), F.col("current").alias("_same"))):
+        for side in ("a", "b"):
+            known = same.select(F.col("ent_id").alias(f"ent_id_{side}"), F.col("_same").alias(f"_same_{side}"))
+            pairs = skew_join(pairs, known, [f"ent_id_{side}"], "left", hot_rows).withColumn(f"_same_{side}", F.coalesce(f"_same_{side}", f"ent_id_{side}"))
+        pairs = pairs.filter("_same_a != _same_b").drop("_same_a", "_same_b")
+    shared_dir(pairs.sparkSession)
+    pairs = pairs.checkpoint()
+    groups = connected_components(pairs, "ent_id_a", "ent_id_b").select(F.col("vertex").alias("ent_id_a"), F.col("component").alias("group_id"))
+    return skew_join(pairs, groups, ["ent_id_a"], "inner", hot_rows).select(
+        "ent_id_a", "ent_id_b", "score", F.coalesce("open_reviews", F.lit(0)).cast("long").alias("open_reviews"), "group_id")

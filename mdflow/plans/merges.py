@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mdflow.catalog import shared_dir
+from mdflow.operators.relational import skew_join
 
 
 def counting_merges(merges: DataFrame) -> DataFrame:
@@ -45,8 +46,24 @@ def current_ids(merges: DataFrame) -> DataFrame:
         reach *= 2
 
 
-def rekeyed(facts: DataFrame, merges: DataFrame) -> DataFrame:
+def rekeyed(facts: DataFrame, merges: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """``facts`` with current_ent_id; ids that were never retired, and NULL, stay."""
-    ids = current_ids(merges)
-    return facts.join(ids, facts["ent_id"] == ids["id"], "left").withColumn(
-        "current_ent_id", F.coalesce("current", "ent_id")).drop("id", "current")
+    ids = current_ids(merges).select(F.col("id").alias("_id"), "current")
+    # A row without an id gets one that nobody has, so that such rows do not meet in one task.
+    own = F.coalesce("ent_id", F.concat(F.lit("\0"), F.xxhash64(*facts.columns).cast("string")))
+    return skew_join(facts.withColumn("_id", own), ids, ["_id"], "left", hot_rows).withColumn(
+        "current_ent_id", F.coalesce("current", "ent_id")).drop("_id", "current")
+
+
+def consolidated(people: DataFrame, merges: DataFrame, ids: list[str]) -> DataFrame:
+    """One row for each current id that rows of ``people`` lead to, and entities, the number of ids that they came under.
+
+    Each of ``ids`` is the greatest among a person's rows. All other columns are those of one
+    row: rows under the current id come first, then the greatest values in column order, NULL least.
+    """
+    rest = [c for c in people.columns if c not in ("ent_id", *ids)]
+    rows = rekeyed(people.filter(F.col("ent_id").isNotNull()), merges)
+    best = F.max(F.struct((F.col("ent_id") == F.col("current_ent_id")).alias("_own"), *rest)).alias("_best")
+    found = rows.groupBy(F.col("current_ent_id").alias("_current")).agg(best, *[F.max(c).alias(c) for c in ids], F.countDistinct("ent_id").alias("entities"))
+    value = lambda c: F.col("_current").alias(c) if c == "ent_id" else F.col(c) if c in ids else F.col(f"_best.{c}")
+    return found.select(*[value(c) for c in people.columns], "entities")

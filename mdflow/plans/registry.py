@@ -183,3 +183,14 @@ def record_history(snapshots: DataFrame, load_col: str = "load_dt", key: str = "
     runs = versions.groupBy(key, "_version").agg(
         F.first("_r").alias("_r"), F.min(load_col).alias("valid_from"), F.max(F.struct("_n", "_next")).alias("_end"))
     return runs.select(key, *[F.col(f"_r.{c}").alias(c) for c in fields], "valid_from", F.col("_end._next").alias("valid_to"))
+
+
+def records_at(facts: DataFrame, history: DataFrame, at: str = "admit_dt", key: str = "_local_id", hot_rows: int = 1_000_000) -> DataFrame:
+    """``facts`` with ``_record``, the version of :func:`record_history` that was valid at the time ``at``; NULL if there was none.
+
+    ``history`` has mrn, valid_from, valid_to and the columns wanted. A key has no more versions than there were loads, so
+    they travel as one list, and the join only has to match keys.
+    """
+    versions = history.groupBy(F.col("mrn").alias(key)).agg(F.collect_list(F.struct(*[c for c in history.columns if c != "mrn"])).alias("_versions"))
+    valid = F.filter("_versions", lambda v: (v["valid_from"] <= F.col(at)) & F.coalesce(v["valid_to"] > F.col(at), F.lit(True)))
+    return skew_join(facts, versions, [key], "left", hot_rows).withColumn("_record", F.get(valid, F.lit(0))).drop("_versions", key)
