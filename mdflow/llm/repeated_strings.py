@@ -82,16 +82,14 @@ def string_names(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return names * np.uint64(FACTOR)
 
 
-def _again(names: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
-    """Which names occur twice here, or also elsewhere."""
-    if not len(names):
-        return np.empty(0, bool)
+def _again(names: np.ndarray) -> np.ndarray:
+    """Which names occur more than once."""
     order = np.argsort(names)
     ranked = names[order]
     equal = np.concatenate([[False], ranked[1:] == ranked[:-1], [False]])
     again = np.empty(len(names), bool)
     again[order] = equal[1:] | equal[:-1]
-    return again | np.isin(names, elsewhere)
+    return again
 
 
 class Shard:
@@ -107,17 +105,23 @@ class Shard:
 
     def told(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The different ones of ``names``, in order, and where those of each bucket start; one more start closes the last."""
-        names = np.unique(names)
+        names = np.sort(names)
+        names = names[np.append(True, names[1:] != names[:-1])[:len(names)]]
         return names, np.concatenate([[0], np.searchsorted(names, bucket_borders(self.shards)), [len(names)]]).astype(np.int64)
 
     def _repeated(self, kind: int, names: np.ndarray) -> np.ndarray:
         """Which names occur twice here, or, as the answers to ``kind`` say, also in another shard."""
-        sent, starts = self.told(names)
-        elsewhere = np.zeros(len(sent), bool)
+        order = np.argsort(names)
+        ranked = names[order]
+        first = np.append(True, ranked[1:] != ranked[:-1])[:len(names)]
+        starts = np.concatenate([[0], np.searchsorted(ranked[first], bucket_borders(self.shards)), [first.sum()]]).astype(np.int64)
+        again = np.diff(np.append(np.flatnonzero(first), len(names))) > 1
         for answer in self.notes.get(kind, []):
             low, high = starts[int.from_bytes(answer[:4], "little"):][:2]
-            elsewhere[low:high] = np.unpackbits(np.frombuffer(answer, np.uint8, offset=4), count=high - low)
-        return _again(names, sent[elsewhere])
+            again[low:high] |= np.unpackbits(np.frombuffer(answer, np.uint8, offset=4), count=high - low).astype(bool)
+        found = np.empty(len(names), bool)
+        found[order] = np.repeat(again, np.diff(np.append(np.flatnonzero(first), len(names))))
+        return found
 
     def sampled(self) -> tuple[np.ndarray, np.ndarray]:
         """Sampled positions and the names there."""
@@ -169,7 +173,7 @@ def _repeated(texts: DataFrame, notes: DataFrame, kind: int, shards: int, length
     def compared(bucket: pd.DataFrame) -> pd.DataFrame:
         parts = [np.frombuffer(n, np.uint64) for n in bucket["names"]]
         names = np.concatenate(parts)
-        again = np.split(_again(names, np.empty(0, np.uint64)), np.cumsum([len(p) for p in parts])[:-1])
+        again = np.split(_again(names), np.cumsum([len(p) for p in parts])[:-1])
         number = int(bucket["bucket"].iloc[0]).to_bytes(4, "little")
         rows = [(s, kind, number + np.packbits(a).tobytes()) for s, a in zip(bucket["shard"], again, strict=True) if a.any()]
         return pd.DataFrame(rows, columns=["shard", "kind", "names"])
