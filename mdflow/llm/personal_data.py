@@ -5,14 +5,15 @@ propose further candidates: obscured mail addresses, phone numbers without a
 country code, addresses of the newer internet protocol, card numbers with odd
 separators. Three weak labelers vote on every span, strict ones included:
 
-* shape: a pattern that well-formed values of the kind meet,
+* shape: a pattern that well-formed values of the kind meet; looser patterns imply it, so it has no vote on their spans,
 * gazetteer: a known start or end (top-level domains, card issuers, area codes),
 * context: words before the span that announce the kind, or speak against it.
 
 Expectation-maximisation over the counts of vote patterns estimates how reliable
 each labeler is for each kind, and with that how likely each pattern of votes is
-personal data. These soft labels train the final classifier, a naive Bayes model
-over features of the span itself, which decides on the candidates.
+personal data. Strict spans are taken as certain, so the estimate starts from them. These soft labels train the final classifier, a naive Bayes model
+over the span's length, digits and signs, its known start or end and the words before
+it, which decides on the candidates.
 
 Everything that touches texts or spans is made of SQL functions. One row stays
 one row: nothing is shuffled but the counts, and only these few counts, bounded
@@ -108,12 +109,13 @@ def _kind_spans(text: Column, number: int, strict: bool) -> Column:
     if strict:
         found = F.filter(found, lambda m: _holds(kind, m["value"]))
     vote = lambda value, pattern: F.when(value.rlike(pattern), "1").otherwise("0")
+    known = lambda m: vote(m["value"], GAZETTEER[kind])
+    context = lambda m: F.when(m["before"].rlike(AGAINST), "0").when(m["before"].rlike(FOR[kind]), "1").otherwise("-")
     spans = F.transform(found, lambda m: F.struct(
         m["start"].alias("start"), F.lit(number).alias("number"), m["end"].alias("end"), F.lit(strict).alias("strict"),
-        F.concat(vote(m["value"], SHAPE[kind]), vote(m["value"], GAZETTEER[kind]),
-                 F.when(m["before"].rlike(AGAINST), "0").when(m["before"].rlike(FOR[kind]), "1").otherwise("-")).alias("votes"),
+        F.concat(vote(m["value"], SHAPE[kind]) if strict else F.lit("-"), known(m), context(m)).alias("votes"),
         F.concat_ws(" ", F.least(F.length(m["value"]), F.lit(40)), F.least(F.length(_digits(m["value"])), F.lit(20)),
-                    F.least(F.length(F.regexp_replace(m["value"], r"\w", "")), F.lit(8))).alias("looks")))
+                    F.least(F.length(F.regexp_replace(m["value"], r"\w", "")), F.lit(8)), known(m), context(m)).alias("looks")))
     none = F.expr("CAST(array() AS array<struct<start: int, number: int, end: int, strict: boolean, votes: string, looks: string>>)")
     return F.coalesce(F.when(text.rlike(NEEDS[kind]), spans), none)
 
@@ -133,16 +135,27 @@ class SpanModel:
         return self.prior.get(number, -1.0) + sum(self.odds.get((number, i, f), 0.0) for i, f in enumerate(looks.split(" "))) > 0
 
 
-def reliabilities(votes: dict[str, int], steps: int = 100) -> dict[str, float]:
+def reliabilities(votes: dict[str, int], certain: dict[str, int] | None = None, steps: int = 100) -> dict[str, float]:
     """Chance that a span with these votes is personal data, by expectation-maximisation.
 
     ``votes`` counts the spans with each pattern: a character for each labeler,
-    1 for, 0 against, - for no vote. Labelers are taken as independent; they
-    start as right in 8 of 10 cases.
+    1 for, 0 against, - for no vote. ``certain`` counts spans that are known to be personal data.
+    Labelers are taken as independent; they start as right in 8 of 10 cases, and on certain spans as they were.
     """
-    labelers = range(len(next(iter(votes), "")))
-    share, right = 0.5, {(i, truth): 0.8 if truth else 0.2 for i in labelers for truth in (0, 1)}
-    chance: dict[str, float] = {}
+    certain = certain or {}
+    labelers = range(len(next(iter([*votes, *certain]), "")))
+    known = {(i, v): sum(n for p, n in certain.items() if p[i] == v) for i in labelers for v in "01"}
+    share, chance = 0.5, dict.fromkeys(votes, 0.0)
+    right: dict[tuple[int, int], float] = {}
+
+    def learn(seen: dict[str, int]) -> None:
+        for i in labelers:
+            for truth in (0, 1):
+                weight = {v: truth * known[i, v] + sum(n * (chance[p] if truth else 1 - chance[p]) for p, n in seen.items() if p[i] == v) for v in "01"}
+                start = 8 if truth else 2  # ten spans' worth of the first guess keep the two classes from changing places
+                right[i, truth] = (start + weight["1"]) / (10 + weight["0"] + weight["1"])
+
+    learn({})
     for _ in range(steps):
         for pattern in votes:
             by_truth = [1 - share, share]
@@ -151,24 +164,21 @@ def reliabilities(votes: dict[str, int], steps: int = 100) -> dict[str, float]:
                     by_truth[truth] *= {"1": right[i, truth], "0": 1 - right[i, truth], "-": 1.0}[vote]
             chance[pattern] = by_truth[1] / sum(by_truth)
         share = (1 + sum(n * chance[p] for p, n in votes.items())) / (2 + sum(votes.values()))
-        for i in labelers:
-            for truth in (0, 1):
-                weight = {v: sum(n * (chance[p] if truth else 1 - chance[p]) for p, n in votes.items() if p[i] == v) for v in "01"}
-                start = 8 if truth else 2  # ten spans' worth of the first guess keep the two classes from changing places
-                right[i, truth] = (start + weight["1"]) / (10 + weight["0"] + weight["1"])
+        learn(votes)
     return chance
 
 
-def train_span_model(counts: list[tuple[int, str, str, int]]) -> SpanModel:
-    """Final classifier from (kind number, votes, looks, spans) counts."""
-    by_kind: dict[int, dict[str, int]] = defaultdict(lambda: defaultdict(int))
-    for number, votes, _, n in counts:
-        by_kind[number][votes] += n
-    chance = {number: reliabilities(votes) for number, votes in by_kind.items()}
+def train_span_model(counts: list[tuple[int, bool, str, str, int]]) -> SpanModel:
+    """Final classifier from (kind number, strict, votes, looks, spans) counts."""
+    by_kind: dict[tuple[int, bool], dict[str, int]] = defaultdict(lambda: defaultdict(int))
+    for number, strict, votes, _, n in counts:
+        by_kind[number, strict][votes] += n
+    chance = {number: reliabilities(by_kind[number, False], by_kind[number, True]) for number in {c[0] for c in counts}}
     total: dict[int, list[float]] = defaultdict(lambda: [1.0, 1.0])
     seen: dict[tuple[int, int, str], list[float]] = defaultdict(lambda: [0.5, 0.5])
-    for number, votes, looks, n in counts:
-        for truth, part in enumerate((1 - chance[number][votes], chance[number][votes])):
+    for number, strict, votes, looks, n in counts:
+        real = 1.0 if strict else chance[number][votes]
+        for truth, part in enumerate((1 - real, real)):
             total[number][truth] += n * part
             for i, feature in enumerate(looks.split(" ")):
                 seen[number, i, feature][truth] += n * part
@@ -185,15 +195,15 @@ def personal_data(docs: DataFrame, text: str = "text", with_text: bool = False)
     """
     rest = [F.col(f"`{c}`") for c in docs.columns if c != "spans" and (c != text or with_text)]
     found = saved(docs.select(*rest, _spans(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("spans")), "personal-data")
-    looks = found.select(F.explode("spans").alias("s")).groupBy("s.number", "s.votes", "s.looks").count()
-    counts = [tuple(r) for r in looks.orderBy("number", "votes", "looks").collect()]
+    certain = F.filter("spans", lambda s: s["strict"])
+    free = lambda s: ~F.exists(certain, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
+    spans = F.filter("spans", lambda s: s["strict"] | free(s))
+    looks = found.select(F.explode(spans).alias("s")).groupBy("s.number", "s.strict", "s.votes", "s.looks").count()
+    counts = [tuple(r) for r in looks.orderBy("number", "strict", "votes", "looks").collect()]
     model = train_span_model(counts)
-    likely = sorted({f"{n} {looks}" for n, _, looks, _ in counts if model.likely(n, looks)})
-    spans = F.col("spans")
-    strict = F.filter(spans, lambda s: s["strict"])
-    free = lambda s: ~F.exists(strict, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
+    likely = sorted({f"{n} {looks}" for n, strict, _, looks, _ in counts if not strict and model.likely(n, looks)})
     known = F.array(*map(F.lit, likely)).cast("array<string>")
-    kept = F.filter(spans, lambda s: s["strict"] | (F.array_contains(known, F.concat_ws(" ", s["number"], s["looks"])) & free(s)))
+    kept = F.filter(spans, lambda s: s["strict"] | F.array_contains(known, F.concat_ws(" ", s["number"], s["looks"])))
     return found.select(*rest, F.transform(kept, lambda s: F.struct(s["start"], s["number"], s["end"], s["strict"])).alias("spans"))
 
 

@@ -1,7 +1,8 @@
+import random
 import re
 
 import pytest
-from corpora import odd_texts
+from corpora import WORDS, odd_texts, prose
 
 from mdflow.llm.personal_data import KINDS, personal_data, redacted, reliabilities, span_list
 
@@ -57,6 +58,33 @@ def test_spans_are_listed_and_redacted(found):
     assert rows[0].out.startswith("mail 𝒳 <email>, or ") and rows[len(TEXTS)].out is None and rows[len(TEXTS) + 1].out == ""
 
 
+def test_obscured_data_is_added_and_lookalikes_are_refused(spark):
+    # All addresses and numbers are made up for the test.
+    rng, texts, labels = random.Random(5), [], []
+    phone = lambda: f"{rng.randint(200, 999)}-{rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    name = lambda: rng.choice(WORDS)
+    kinds = [
+        (0, True, lambda: ("please mail ", f"{name()}.{name()} (at) {name()} (dot) {rng.choice(['com', 'org', 'net'])}")),
+        (0, False, lambda: (f"{name()} release ", f"{name()} (at) {name()} (dot) {name()}")),
+        (3, True, lambda: (rng.choice(["call me at ", "my phone: ", "mobile "]), phone())),
+        (3, False, lambda: (rng.choice(["order ", "invoice ", "see version "]), phone())),
+        (0, None, lambda: ("contact ", f"{name()}@{name()}.com")),
+        (3, None, lambda: ("call ", f"+1 {phone()}")),
+    ]
+    for i in range(900):
+        number, real, make = kinds[i % len(kinds)]
+        before, value = make()
+        start = f"{prose(rng, 8)} {before}"
+        texts.append(f"{start}{value} {prose(rng, 5)}")
+        labels.append((number, real, len(start), len(start) + len(value)))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    added = {r.doc_id: [(s.number, s.start, s.end) for s in r.spans if not s.strict] for r in personal_data(docs).collect()}
+    for number in (0, 3):
+        hits = {real: [(number, start, end) in added[i] for i, (n, r, start, end) in enumerate(labels) if n == number and r is real]
+                for real in (True, False)}
+        assert sum(hits[True]) >= 0.95 * len(hits[True]) and sum(hits[False]) <= 0.05 * len(hits[False]), (number, sum(hits[True]), sum(hits[False]))
+
+
 def test_reliable_labelers_outvote_a_random_one():
     # Two labelers that mostly agree, and one that votes at random.
     votes = {"111": 450, "110": 450, "001": 450, "000": 450, "101": 50, "100": 50, "011": 50, "010": 50}
