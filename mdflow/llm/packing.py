@@ -106,13 +106,13 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets, used
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length", rounds: int = 4,
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length",
                 partition_pieces: int = PARTITION_PIECES) -> DataFrame:
     """``pieces`` with sequence_id and offset: where each piece lies, gapless from 0.
 
     Lengths are 1 to ``capacity``. Columns of ``pieces`` with these two names
-    are replaced. The exchange ends after ``rounds`` rounds, or earlier when no
-    partition has a gap or an exchange saves nothing.
+    are replaced. The exchange goes on until fewer than two partitions have a
+    gap or an exchange saves nothing.
     """
     pieces = pieces.drop("sequence_id", "offset", "_part", "_gap", "_bins", "_draw")
     own = [F.col(f"`{c}`") for c in pieces.columns]
@@ -126,32 +126,31 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length",
         first[np.unique(bins, return_index=True)[1]] = 1
         return group.assign(sequence_id=bins, offset=offsets, _bins=first, _gap=used - fewest_bins(sizes, capacity))
 
-    def deal(rows: DataFrame, turn: int) -> DataFrame:
+    def deal(rows: DataFrame, dealt: int) -> tuple[DataFrame, int]:
+        """``rows`` packed in new partitions, numbered from ``dealt`` on; the next number."""
         parts = max(1, -(-rows.count() // partition_pieces))
-        part = F.pmod(F.xxhash64(F.lit(turn), "_draw"), F.lit(parts)).cast("int")
+        part = (F.pmod(F.xxhash64(F.lit(dealt), "_draw"), F.lit(parts)) + dealt).cast("int")
         again = rows.select(*own, "_draw").withColumn("_part", part)
-        return saved(again.groupBy("_part").applyInPandas(packed, kept), f"packing-{turn}")
+        return saved(again.groupBy("_part").applyInPandas(packed, kept), "packing"), dealt + parts
 
     def totals(rows: DataFrame) -> tuple[int, int]:
         return tuple(rows.agg(F.coalesce(F.sum("_bins"), F.lit(0)), F.countDistinct("_part")).first())
 
     # The row's place in the saved table tells equal rows apart and stays the same when a task is repeated.
     draw = F.xxhash64(*own, F.monotonically_increasing_id())
-    current, level, final = deal(saved(pieces.withColumn("_draw", draw), "packing-input"), 0), 0, []
-    for turn in range(1, rounds + 1):
+    (current, dealt), final = deal(saved(pieces.withColumn("_draw", draw), "packing-input"), 0), []
+    while True:  # each exchange that goes on has saved a sequence, so this ends
         gaps = current.filter("_gap > 0")
         before, parts = totals(gaps)
         if parts < 2:
             break
-        again = deal(gaps, turn)
+        again, dealt = deal(gaps, dealt)
         if totals(again)[0] >= before:
             break
-        final.append((level, current.filter("_gap <= 0")))
-        current, level = again, turn
-    numbered = [rows.select(*own, (F.lit(turn << 56) + F.col("_part").cast("long") * (1 << 24)
-                                   + F.col("sequence_id")).alias("sequence_id"), "offset")
-                for turn, rows in [*final, (level, current)]]
-    return reduce(DataFrame.unionByName, numbered)
+        final.append(current.filter("_gap <= 0"))
+        current = again
+    number = (F.col("_part").cast("long") * (1 << 32) + F.col("sequence_id")).alias("sequence_id")
+    return reduce(DataFrame.unionByName, [rows.select(*own, number, "offset") for rows in [*final, current]])
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = 2048,

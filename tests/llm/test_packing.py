@@ -55,6 +55,17 @@ def test_packed_pieces_round_trip(spark, part):
     assert rows["sequence_id"].nunique() <= 1.1 * fewest_bins(rows["length"].to_numpy(), 100)
 
 
+def test_partitions_exchange_until_nothing_is_saved(spark):
+    # Lengths that leave gaps in small partitions but fit well over all.
+    lengths = np.random.default_rng(6).integers(26, 50, 1500)
+    pieces = spark.createDataFrame([*enumerate(lengths.tolist())], "id long, length long")
+    rows = pack_pieces(pieces, 100, partition_pieces=30).toPandas()
+    assert sorted(rows["id"]) == [*range(1500)]
+    assert rows.groupby("sequence_id")["length"].sum().max() <= 100
+    for _, one in rows.sort_values("offset").groupby("sequence_id"):
+        assert [0, *one["length"].cumsum().iloc[:-1]] == one["offset"].tolist()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack_pieces(token_pieces(docs, tokenizer_path(FILE))).count() == 0
