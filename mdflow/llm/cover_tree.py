@@ -151,10 +151,12 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     rows = vectors.select(F.col(key).alias("key"), F.col(group).alias("group"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     sound = F.coalesce(F.col("group").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    rows = rows.withColumn("point", F.when(sound, F.xxhash64("group", "vector")))
-    points = saved(rows.filter(sound).groupBy("point").agg(
+    # Two hashes tell vectors apart; rows that link with nothing are spread by their key.
+    rows = rows.withColumn("name", F.when(sound, F.xxhash64("group", "vector"))).withColumn(
+        "check", F.when(sound, F.xxhash64(F.lit(1), "group", "vector")).otherwise(F.xxhash64("key")))
+    points = saved(rows.filter(sound).groupBy("name", "check").agg(
         F.first("group").alias("group"), F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("key").alias("least"))
-        .withColumn("group", F.xxhash64("group", F.size("vector"))), "vectors")
+        .withColumn("group", F.xxhash64("group", F.size("vector"))).withColumn("point", F.monotonically_increasing_id()), "vectors")
     blocks = points.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int")
     dealt = (points.join(blocks, "group").withColumn("own", own)
@@ -185,7 +187,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     links = found.groupBy("point").agg(F.sum("links").alias("links"))
     named = component_ids(points.select(F.col("point").alias("vertex"), "least"), edges).join(
         links, F.col("vertex") == F.col("point"), "left").drop("point")
-    out = rows.select("key", "point").join(named, F.col("point") == F.col("vertex"), "left")
+    named = points.select("name", "check", F.col("point").alias("vertex")).join(named, "vertex")
+    out = rows.select("key", "name", "check").join(named, ["name", "check"], "left")
     component = F.coalesce("component_id", "key")
     # A point is linked to itself, once for each of its copies.
     return out.select(F.col("key").alias(key), F.greatest(F.coalesce(F.col("links"), F.lit(1)) - 1, F.lit(0)).alias("n_links"),

@@ -1,3 +1,6 @@
+import math
+import struct
+
 import numpy as np
 import pytest
 from corpora import components
@@ -38,3 +41,23 @@ def test_links_match_all_pairs(spark, block):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_vectors_with_one_hash_stay_apart(spark):
+    """The last number of the second vector is solved for, so that both have the same 64-bit hash."""
+    size, p1, p2, p3, p4, p5 = 1 << 64, 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+    turned = lambda x, n: (x >> n | x << (64 - n)) % size
+    divided = lambda x, p: x * pow(p, -1, size) % size
+    hashed = lambda vector: spark.range(1).selectExpr(f"xxhash64('x', array({vector})) AS h").first().h % size
+    for first in range(2, 50):
+        h, seed = hashed("1D, 0D, 3D"), hashed(f"-1D, {first}D")
+        h = divided(h ^ h >> 32, p3)
+        h = divided(h ^ h >> 29 ^ h >> 58, p2)
+        h = turned(divided((h ^ h >> 33) - p4, p1), 27)
+        last = struct.unpack("<d", struct.pack("<Q", divided(turned(divided(h ^ (seed + p5 + 8) % size, p1), 31), p2)))[0]
+        if math.isfinite(last):
+            break
+    rows = [(1, [1.0, 0.0, 3.0], "x"), (2, [-1.0, float(first), last], "x")]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    assert vectors.selectExpr("xxhash64(label, embedding) AS h").distinct().count() == 1
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in near_vectors(vectors).collect()) == [(1, 0, 1), (2, 0, 2)]
