@@ -36,7 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """One document of each group that SimHash fingerprints link."""
     docs = _with_row(docs)
     kept = near_duplicates(docs, "_row").select(F.col("component_id").alias("_row")).distinct()
-    return docs.join(kept, "_row").dropDuplicates(["_row"]).drop("_row")
+    # A second hash keeps different documents that happen to share the first.
+    named = docs.join(kept, "_row").withColumn("_check", F.xxhash64(F.lit(1), "doc_id", "source", "text"))
+    return named.dropDuplicates(["_row", "_check"]).drop("_row", "_check")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
