@@ -31,7 +31,8 @@ def feed_lines(facts: DataFrame, feeds: DataFrame) -> DataFrame:
     mark = F.coalesce("delimiter", F.lit(""))
     unsafe = F.exists("_fields", lambda v: F.coalesce(v.contains("\r") | v.contains("\n") | ((mark != "") & v.contains(mark)), F.lit(False)))
     values = F.transform("_fields", lambda v: F.coalesce(v, F.lit("")))
-    return facts.join(feeds, (F.col("_source") == F.col("source_system_cd")) & day).select(
+    # Spark takes an array for small, however many fields it has, and would send all facts to every executor.
+    return facts.join(F.broadcast(feeds), (F.col("_source") == F.col("source_system_cd")) & day).select(
         "outbound_file_id", F.call_function("array_join", values, mark).alias("value"), unsafe.alias("unsafe"))
 
 

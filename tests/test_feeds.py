@@ -38,6 +38,14 @@ def tables(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_the_feeds_are_sent_to_the_facts(spark, tables):
+    facts = spark.read.schema(FACTS).parquet(os.path.join(str(tables), "encounter_facts.parquet"))
+    wanted = spark.createDataFrame([(1, "A", "|", None, None)], "outbound_file_id long, source_system_cd string, delimiter string, extract_dt date, thru_dt date")
+    plan = feeds.feed_lines(facts, wanted)._jdf.queryExecution().executedPlan().toString()
+    sent = plan[plan.index("BroadcastExchange"):]
+    assert plan.count("BroadcastExchange") == 1 and "enc_num" not in sent
+
+
 def test_due_feeds_are_sent_and_the_others_keep_their_state(spark, tables, tmp_path):
     out = str(tmp_path / "run")
     got = {r.outbound_file_id: tuple(r)[1:] for r in feeds.run_outbound_feeds(spark, tables, dt.date(2024, 6, 1), vendor_cd="v", out_dir=out).collect()}
