@@ -20,7 +20,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mdflow.catalog import shared_dir
+from mdflow.catalog import saved, shared_dir
 from mdflow.operators.graph import connected_components
 from mdflow.operators.relational import hot_keys, keep_first, skew_join, union_all, union_priority
 from mdflow.plans.merges import current_ids
@@ -222,15 +222,14 @@ def open_pairs(scores: DataFrame, reviews: DataFrame, merges: DataFrame, hot_row
         F.count_if(F.col("verified") == 0).alias("open_reviews"), F.count_if(F.col("verified") == 2).alias("_different"))
     pairs = scores.filter("ent_id_a != '' AND ent_id_b != ''").join(reviewed, ["ent_id_a", "ent_id_b"], "full").filter(
         "coalesce(_different, 0) = 0 AND (score IS NOT NULL OR open_reviews > 0)").drop("_different")
-    shared_dir(pairs.sparkSession)
-    pairs = pairs.checkpoint()
+    pairs = saved(pairs, "pairs")
     hot = {side: hot_keys(pairs, [f"ent_id_{side}"], hot_rows) for side in ("a", "b")}  # counted once for all lookups
     for same in (verified_clusters(reviews).select("ent_id", F.col("cluster_id").alias("_same")), current_ids(merges).select(F.col("id").alias("ent_id"), F.col("current").alias("_same"))):
         for side in ("a", "b"):
             known = same.select(F.col("ent_id").alias(f"ent_id_{side}"), F.col("_same").alias(f"_same_{side}"))
             pairs = skew_join(pairs, known, [f"ent_id_{side}"], "left", hot=hot[side]).withColumn(f"_same_{side}", F.coalesce(f"_same_{side}", f"ent_id_{side}"))
         pairs = pairs.filter("_same_a != _same_b").drop("_same_a", "_same_b")
-    pairs = pairs.checkpoint()
+    pairs = saved(pairs, "pairs")
     groups = connected_components(pairs, "ent_id_a", "ent_id_b").select(F.col("vertex").alias("ent_id_a"), F.col("component").alias("group_id"))
     return skew_join(pairs, groups, ["ent_id_a"], "inner", hot=hot["a"]).select(
         "ent_id_a", "ent_id_b", "score", F.coalesce("open_reviews", F.lit(0)).cast("long").alias("open_reviews"), "group_id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mdflow.catalog import shared_dir
+from mdflow.catalog import saved
 from mdflow.operators.relational import skew_join
 
 
@@ -34,15 +34,14 @@ def _later(a: str, b: str) -> F.Column:
 
 def current_ids(merges: DataFrame) -> DataFrame:
     """(id, current) for every retired id. Ids in a circle, or leading into one, get the surviving id of its latest merge."""
-    shared_dir(merges.sparkSession)
-    steps = counting_merges(merges).select("id", "next", F.struct("ts", F.col("next").alias("id")).alias("best")).checkpoint()
+    steps = saved(counting_merges(merges).select("id", "next", F.struct("ts", F.col("next").alias("id")).alias("best")), "merges")
     reach, count = 1, steps.count()
     while True:
         onward = steps.select(F.col("id").alias("_at"), F.col("next").alias("_next"), F.col("best").alias("_best"))
         joined = steps.join(onward, F.col("next") == F.col("_at"), "left")
         if reach > count:  # whoever can still go on is in a circle, and has seen all of it from there
             return joined.select("id", F.when(F.col("_at").isNull(), F.col("next")).otherwise(F.col("_best.id")).alias("current"))
-        steps = joined.select("id", F.coalesce("_next", "next").alias("next"), _later("best", "_best").alias("best")).checkpoint()
+        steps = saved(joined.select("id", F.coalesce("_next", "next").alias("next"), _later("best", "_best").alias("best")), "merges")
         reach *= 2
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mdflow.operators import junk, relational as rel, sessions
 from mdflow.operators.graph import connected_components
 from mdflow.plans import matching
+from mdflow.plans.merges import current_ids
 from mdflow.sinks.tables import merge_upsert
 
 
@@ -249,3 +250,12 @@ def test_either_key_join_with_hot_keys_matches_brute_force(spark):
         for ml, me in hits or [(None, None)]:
             want[(fid, fl, fe, ml, me)] += 1
     assert got == want
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    chain = [(f"E{i:03d}", f"E{i + 1:03d}") for i in range(60)]
+    merges = spark.createDataFrame([(a, b, None) for a, b in chain], "retired_ent_id string, surviving_ent_id string, merged_ts timestamp_ntz")
+    current, groups = current_ids(merges), connected_components(spark.createDataFrame(chain, "src string, dst string"))
+    assert {r.current for r in current.collect()} == {"E060"} and {r.component for r in groups.collect()} == {"E000"}
+    for df in (current, groups):
+        assert df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 80
