@@ -1,15 +1,17 @@
 """Physical-plan checks: no nested-loop joins, no Python in column functions,
 no single-task window over the data in global-order operators."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from mdflow.catalog import read_table
+from mdflow.catalog import SCHEMAS, read_table
 from mdflow.jobs import files, ops, registry, text
 from mdflow.plans import registry as R
 from mdflow.sources.paths import read_lines
+from mdflow.streaming import jobs as streams
 
 
 def plan(df) -> str:
@@ -72,3 +74,13 @@ def test_salted_stage_equals_unsalted_stage_on_odd_rows(spark, data_root):
     salted = P.stage_person(*tables, hot_rows=2)
     plain = P.stage_person(*tables)
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+
+
+@pytest.mark.parametrize("job", [
+    lambda spark, tables: streams.version_history(read_table(spark, tables, "inbound_files")),
+], ids=["version_history"])
+def test_python_gets_few_landed_files_at_a_time(spark, tmp_path, job):
+    landed = [(1, "/data/inbound/calc", "a.csv", dt.datetime(2024, 5, 1), b"1,2,x\n")]
+    spark.createDataFrame(landed, SCHEMAS["inbound_files"]).write.parquet(str(tmp_path / "inbound_files.parquet"))
+    p = plan(job(spark, str(tmp_path)))
+    assert "BatchEvalPython " in p and "ArrowEvalPython " not in p
