@@ -80,7 +80,8 @@ def test_salted_stage_equals_unsalted_stage_on_odd_rows(spark, data_root):
     lambda spark, tables: streams.version_history(read_table(spark, tables, "inbound_files")),
     lambda spark, tables: streams.registry_rows(read_table(spark, tables, "inbound_files")),
     files.scan_rejects,
-], ids=["version_history", "registry_rows", "scan_rejects"])
+    files.run_sql_report,
+], ids=["version_history", "registry_rows", "scan_rejects", "run_sql_report"])
 def test_python_gets_few_landed_files_at_a_time(spark, tmp_path, job):
     landed = [(1, "/data/inbound/calc", "a.csv", dt.datetime(2024, 5, 1), b"1,2,x\n")]
     spark.createDataFrame(landed, SCHEMAS["inbound_files"]).write.parquet(str(tmp_path / "inbound_files.parquet"))
