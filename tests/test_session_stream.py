@@ -7,7 +7,7 @@ import pytest
 
 from mdflow.catalog import SCHEMAS
 from mdflow.operators.sessions import session_audit
-from mdflow.streaming.jobs import OPEN, SESSION_UPDATE_SCHEMA, closing_times, stream_session_audit, stream_table
+from mdflow.streaming.jobs import OPEN, SESSION_UPDATE_SCHEMA, closing_times, run_to_sink, session_ends, session_updates, stream_session_audit, stream_table
 
 
 def event(i, kind, session, minute, user="U"):
@@ -20,6 +20,22 @@ def test_a_logoff_ends_the_latest_logon_before_it():
     assert got.tolist() == [4, 8, 8, OPEN]
 
 
+def test_sessions_are_ended_apart_from_each_other():
+    sessions, at = np.array([1, 0, 0, 1, 2, 2, 3]), np.array([5, 4, 9, 2, 1, 3, 7])
+    logon = np.array([True, True, False, False, False, True, False])
+    assert session_ends(sessions, at, logon).tolist() == [OPEN, 9, OPEN]
+
+
+def test_many_sessions_share_one_state(spark, tmp_path):
+    events = [event(2 * i + k, kind, i, i + k) for i in range(300) for k, kind in enumerate(["LOGON", "LOGOFF"])]
+    spark.createDataFrame(events, SCHEMAS["session_events"]).write.parquet(str(tmp_path / "session_events.parquet"))
+    updates = session_updates(stream_table(spark, str(tmp_path), "session_events"), groups=5)
+    run_to_sink(updates, str(tmp_path / "updates"), str(tmp_path / "_ck"))
+    got = spark.read.schema(SESSION_UPDATE_SCHEMA).parquet(str(tmp_path / "updates")).collect()
+    assert {(r.event_id, r.logoff_ts) for r in got} == {(a[0], b[5]) for a, b in zip(events[::2], events[1::2])}
+    assert spark.read.format("statestore").load(str(tmp_path / "_ck")).count() == 5
+
+
 @pytest.fixture
 def batches():
     """Made-up events in any order of arrival, some of them delivered again later."""
