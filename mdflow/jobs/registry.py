@@ -247,8 +247,12 @@ def export_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def export_parallel_manifest(spark: SparkSession, tables_dir: str, n: int = 4,
                              directory: str | None = None) -> DataFrame:
-    """Encounter facts written by ``n`` parallel writers, with the manifest of files."""
-    return parallel_manifest(spark, _facts(spark, tables_dir), directory or work_path(spark, "parallel"), n)
+    """Encounter facts written by ``n`` parallel writers, with the manifest of files.
+
+    Where the table is read in at least ``n`` parts, writers read their own, which are far smaller than rendered lines.
+    """
+    facts = _facts(spark, tables_dir)
+    return parallel_manifest(spark, facts, directory or work_path(spark, "parallel"), n, deal=facts.rdd.getNumPartitions() < n)
 
 
 def export_with_layout(spark: SparkSession, tables_dir: str, sep: str = ",", out_dir: str | None = None) -> DataFrame:

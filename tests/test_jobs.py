@@ -84,6 +84,12 @@ def test_surrogate_keys_and_manifest_laws(spark, small):
     assert len(man) <= 3 and sum(r.record_count for r in man) == facts and all(r.record_count > 0 for r in man)
 
 
+def test_parallel_writers_can_take_whole_partitions(spark, tmp_path):
+    man = sink.export_parallel_manifest(spark, spark.range(0, 80, 1, 8), str(tmp_path / "m"), 3, deal=False).collect()
+    assert len(man) == 3 and sum(r.record_count for r in man) == 80 and all(r.record_count % 10 == 0 for r in man)
+    assert sorted(int(r.value) for r in spark.read.text(str(tmp_path / "m")).collect()) == [*range(80)]
+
+
 def test_export_delimited_conflicts_and_header(spark):
     out = tempfile.mkdtemp(prefix="delim-")
     df = spark.createDataFrame([("a", None, "b"), ("x|y", "1", "c\nd")], "p string, q string, r string")
