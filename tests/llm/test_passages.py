@@ -104,6 +104,19 @@ def test_passages_are_found_where_their_words_also_stand_in_other_texts(spark):
         assert sum(found) >= 0.9 * len(found), (kind, sum(found), len(found))
 
 
+def test_passages_are_found_where_other_texts_hold_long_parts_of_them(spark):
+    rng, texts, pairs = random.Random(61), [], []
+    for _ in range(20):
+        passage = prose(rng, 60).split()
+        for _ in range(30):  # too short a part to count, but longer than what stands beside a min-hash
+            at = rng.randrange(26)
+            texts.append(" ".join([prose(rng, 40), *passage[at:at + 35], prose(rng, 40)]))
+        pairs += [len(texts), len(texts) + 1]
+        texts += [" ".join([prose(rng, 40), *passage, prose(rng, 40)]) for _ in range(2)]
+    rows = repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [i for i in pairs if len(covered_words(rows, i) & {*range(40, 100)}) < 54] == []
+
+
 @pytest.mark.parametrize("turned", [False, True])
 def test_stretches_are_parted_where_the_shift_changes(turned):
     a, b, extra = np.split(np.random.default_rng(3).permutation(600).astype(np.uint32), [300, 500])
